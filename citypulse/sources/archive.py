@@ -29,7 +29,8 @@ CORRUPT = "_corrupt"
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # Archive folder layout written by write_archive and read by read_archive.
-ARCHIVE_READ_SCHEMA = "value STRING, year INT, month INT"
+# (the text source takes string columns only; the folder values are cast to int).
+ARCHIVE_READ_SCHEMA = "value STRING"
 
 
 def parse_once(*exprs: Column) -> list[Column]:
@@ -172,4 +173,5 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     Returns the archive_lines shape: ``file, line, year, month``.
     """
     df = spark.read.format("text").schema(ARCHIVE_READ_SCHEMA).option("basePath", path).load(path)
-    return df.select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("line"), "year", "month")
+    return df.select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("line"),
+                     F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month"))

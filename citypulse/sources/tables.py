@@ -63,3 +63,13 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table under ``data_dir`` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def stream_path(data_dir: str, name: str) -> str:
+    """Path for a file-stream source over table ``name``.
+
+    The file source lists a directory (or a glob); a table stored as a single
+    file is matched by a one-character class so it reads the same way.
+    """
+    path = table_path(data_dir, name)
+    return f"{path[:-1]}[{path[-1]}]"
