@@ -1,12 +1,16 @@
 """Result stores on Parquet: keyed upserts that rewrite only touched partitions.
 
 The quarter-hour means are kept in two layouts of the same rows, both
-partitioned by ``(measure, day)``:
+partitioned by the bucket's ``day`` (a nightly run touches one or a few days):
 
-* ``by_time``: sorted by ``(bucket, latitude, longitude)`` within a
-  partition, for map requests (one measure, one quarter hour);
-* ``by_sensor``: sorted by ``(latitude, longitude, bucket)``, so one series'
-  history is a contiguous, statistics-skippable range of each file.
+* ``by_time``: sorted by ``(measure, bucket, latitude, longitude)`` within a
+  day, for map requests (one measure, one quarter hour: one day folder, and
+  Parquet statistics skip the other measures' row groups);
+* ``by_sensor``: sorted by ``(measure, latitude, longitude, bucket)``, so one
+  series' history is a contiguous, statistics-skippable range of each file.
+
+Rows are spread over writers with the ``rebalance`` hint on the day, so
+adaptive execution splits a heavy day over several files instead of one task.
 
 An upsert reads only the partitions its new rows touch (a semi-join on the
 partition columns, which dynamic partition pruning turns into a partition
@@ -29,14 +33,14 @@ from citypulse.session import work_root
 
 MEANS_KEY = ("measure", "bucket", "latitude", "longitude")
 MEANS_COLUMNS = ("measure", "bucket", "latitude", "longitude", "value")
-PARTITIONS = ("measure", "day")
+PARTITIONS = ("day",)
 
 STORED_MEANS = T.StructType([
+    T.StructField("measure", T.StringType()),
     T.StructField("bucket", T.TimestampType()),
     T.StructField("latitude", T.StringType()),
     T.StructField("longitude", T.StringType()),
     T.StructField("value", T.DoubleType()),
-    T.StructField("measure", T.StringType()),
     T.StructField("day", T.DateType()),
 ])
 
@@ -68,11 +72,12 @@ class MeansStore:
         return rows.select(*MEANS_COLUMNS).withColumn("day", F.to_date("bucket"))
 
     def _write(self, rows: DataFrame, mode: str) -> None:
-        rows = rows.select("bucket", "latitude", "longitude", "value", "measure", "day")
+        rows = rows.select("measure", "bucket", "latitude", "longitude", "value", "day")
         opts = {"partitionOverwriteMode": "dynamic"}
-        (rows.repartition(*PARTITIONS).sortWithinPartitions(*PARTITIONS, "bucket", "latitude", "longitude")
+        spread = rows.hint("rebalance", *PARTITIONS)
+        (spread.sortWithinPartitions(*PARTITIONS, "measure", "bucket", "latitude", "longitude")
          .write.mode(mode).options(**opts).partitionBy(*PARTITIONS).parquet(self.by_time_path))
-        (rows.repartition(*PARTITIONS).sortWithinPartitions(*PARTITIONS, "latitude", "longitude", "bucket")
+        (spread.sortWithinPartitions(*PARTITIONS, "measure", "latitude", "longitude", "bucket")
          .write.mode(mode).options(**opts).partitionBy(*PARTITIONS).parquet(self.by_sensor_path))
 
     def create(self, rows: DataFrame) -> MeansStore:
