@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # The original statistics job measured spread around this constant, not the mean.
-REFERENCE_CENTER = 19.0
+ORIGINAL_JOB_CENTER = 19.0
 
 
 def measure_mean(readings: DataFrame) -> DataFrame:
@@ -32,6 +32,6 @@ def measure_stats(readings: DataFrame) -> DataFrame:
     return readings.groupBy("measure").agg(F.avg("value").alias("mean"), F.stddev_samp("value").alias("stddev"))
 
 
-def reference_stats(readings: DataFrame, center: float = REFERENCE_CENTER) -> DataFrame:
+def reference_stats(readings: DataFrame, center: float = ORIGINAL_JOB_CENTER) -> DataFrame:
     """Mean, and spread around a constant centre, as the original job stored them."""
     return readings.groupBy("measure").agg(F.avg("value").alias("mean"), _stddev_around(center).alias("stddev"))

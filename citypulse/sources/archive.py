@@ -38,7 +38,7 @@ def parse_once(*exprs: Column) -> list[Column]:
 
     The parse runs inside a one-element ``inline`` (a Generate node): filters
     on the parsed value can then not be pushed below it, which would otherwise
-    inline and re-run the JSON parse once per reference in the filter.
+    inline and re-run the JSON parse once per use in the filter.
     """
     return [F.inline(F.array(F.struct(*exprs)))]
 
