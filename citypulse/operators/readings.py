@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citypulse.functions.rules import RuleSet
+from citypulse.session import bounded_broadcast
 from citypulse.sources.archive import archive_field_texts
 from citypulse.functions.timeslots import DEFAULT_WIDTH_MINUTES, floor_time
 from citypulse.functions.values import leading_number, parking_value
@@ -85,13 +86,12 @@ def sample_records(records: DataFrame, fraction: float = 0.1, with_replacement:
 def _stats_lookup(stats: DataFrame) -> DataFrame:
     """Usable statistics: the measures with a positive stddev.
 
-    The statistics table holds one row per measure. No broadcast is forced:
-    Spark broadcasts it when its measured size is under
-    ``spark.sql.autoBroadcastJoinThreshold`` (with adaptive execution, at run
-    time) and falls back to a sort-merge join otherwise.
+    The statistics table holds one row per measure; it is broadcast after a
+    row-count check (see ``bounded_broadcast``), so the readings are never
+    shuffled for the lookup.
     """
     usable = stats.where(F.col("stddev").isNotNull() & (F.col("stddev") > 0) & F.col("mean").isNotNull())
-    return usable.select("measure", F.col("mean").alias("_mean"), F.col("stddev").alias("_stddev"))
+    return bounded_broadcast(usable.select("measure", F.col("mean").alias("_mean"), F.col("stddev").alias("_stddev")))
 
 
 def sigma_filter(readings: DataFrame, stats: DataFrame, k: float = 2.0) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from citypulse.functions.mapstyle import (DEFAULT_HIGH, DEFAULT_LOW, DEFAULT_SUFFIX, capitalized,
                                           one_decimal_label, point_feature, spread_color)
 from citypulse.functions.timeslots import DEFAULT_WIDTH_MINUTES, slot_label
+from citypulse.session import bounded_broadcast
 
 SECONDS_PER_DAY = 86400
 
@@ -54,7 +55,7 @@ def valid_points(means: DataFrame, low: float = DEFAULT_LOW, high: float = DEFAU
 def map_features(means: DataFrame, stats: DataFrame, low: float = DEFAULT_LOW, high: float = DEFAULT_HIGH,
                  suffix: str = DEFAULT_SUFFIX) -> DataFrame:
     """Drawable means coloured by their spread and rendered as GeoJSON point features."""
-    spread = stats.where(F.col("stddev") > 0).select("measure", F.col("stddev").alias("_sd"))
+    spread = bounded_broadcast(stats.where(F.col("stddev") > 0).select("measure", F.col("stddev").alias("_sd")))
     pts = valid_points(means, low, high).join(spread, "measure")
     color = spread_color(F.col("value"), F.col("_sd"))
     label = one_decimal_label(F.col("value"), suffix)
