@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citypulse.llm import packing, sharding, token_counts, token_files
+from citypulse.llm import near_copies, packing, sharding, token_counts, token_files, toxicity
 from citypulse.llm.encodings import vocabulary_path
 from citypulse.llm.tables import read_table
 from citypulse.session import new_run_dir
@@ -43,3 +43,17 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
     return sharding.shard_rows(rows, ["doc_id", "text_crc32", "size"], shards=16).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, by a lexicon learned from the labelled ones that are not held out."""
+    documents = read_table(spark, data_dir, "documents")
+    lexicon = toxicity.learn_from_labels(documents, read_table(spark, data_dir, "labels"))
+    scored = toxicity.score_documents(documents.select("doc_id", "text"), lexicon, "score")
+    return scored.select("doc_id", F.coalesce(toxicity.held_out(), F.lit(False)).alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def near_copies_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to, by five-word shingles and a similarity of 0.75 or more."""
+    return near_copies.near_copy_groups(read_table(spark, data_dir, "documents"))
