@@ -41,12 +41,13 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     first = np.flatnonzero(np.diff(bins, prepend=-1))
     out, filled = np.zeros(_BINS, dtype=np.uint64), np.zeros(_BINS, dtype=bool)
     out[bins[first]], filled[bins[first]] = shingles[first], True
-    own, empty = filled.copy(), np.flatnonzero(~filled)
+    empty = np.flatnonzero(~filled)
     for probe in _PROBES:
         if not len(empty):
             return out
-        hit = own[probe[empty]]
-        out[empty[hit]] = out[probe[empty[hit]]]
+        source = probe[empty]
+        hit = filled[source]
+        out[empty[hit]] = out[source[hit]]
         empty = empty[~hit]
     out[empty] = shingles[0]
     return out
@@ -140,7 +141,7 @@ def near_copy_groups(documents: DataFrame, percent: int = 75) -> DataFrame:
     classes = stored(named.groupBy("set_hash").agg(F.min("doc_id").alias("node")), "equal-sets")
     singles = named.join(classes.select(F.col("node").alias("doc_id"), "set_hash"), ["doc_id", "set_hash"], "left_semi")
     members = singles.select(F.col("doc_id").alias("node"), F.posexplode("keys").alias("band", "key")).distinct()
-    shared = members.groupBy("band", "key").agg(F.count("*").alias("n"), F.min("node").alias("centre")).where("n > 1")
+    shared = stored(members.groupBy("band", "key").agg(F.count("*").alias("n"), F.min("node").alias("centre")).where("n > 1"), "shared-keys")
     buckets = stored(members.join(shared, ["band", "key"]), "buckets")
     links = stored(confirmed_links(documents, buckets.where("node <> centre").select("node", "centre").distinct(), percent), "confirmed")
     groups = components(links)

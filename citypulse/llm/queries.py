@@ -6,17 +6,38 @@ Vocabulary files are looked up in the folder that TOKENIZER_DIR names.
 
 from __future__ import annotations
 
+from hashlib import sha256
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citypulse.llm import near_copies, packing, sharding, token_counts, token_files, toxicity
+from citypulse.llm import (
+    inner_products,
+    near_copies,
+    packing,
+    sharding,
+    shared_passages,
+    token_counts,
+    token_files,
+    toxicity,
+    vector_neighbours,
+)
 from citypulse.llm.encodings import vocabulary_path
+from citypulse.llm.shingles import words_of
 from citypulse.llm.tables import read_table
 from citypulse.session import new_run_dir
 
 BYTE_VOCABULARY, WORD_VOCABULARY = "byte_bpe_50k.json", "word_bpe_49k.json"
 
 
+@F.pandas_udf("n_words long, sha256 string")
+def _words_and_checksum(texts: pd.Series) -> pd.DataFrame:
+    """The number of words of each text, and the SHA-256 checksum of them joined by single spaces."""
+    words = [words_of(text) for text in texts]
+    return pd.DataFrame({"n_words": [len(w) for w in words], "sha256": [sha256(b" ".join(w)).hexdigest() for w in words]})
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into sequences of at most 1024 tokens: one row per piece, with a checksum of its ids."""
     pieces = packing.token_pieces(read_table(spark, data_dir, "documents"), vocabulary_path(BYTE_VOCABULARY))
@@ -57,3 +78,24 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copies_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to, by five-word shingles and a similarity of 0.75 or more."""
     return near_copies.near_copy_groups(read_table(spark, data_dir, "documents"))
+
+
+def repeated_passages_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document also stand elsewhere in windows of 35 words, and a checksum of the other words."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    passages = shared_passages.repeated_passages(documents).select("text_key", "n_removed", F.sha2("kept_text", 256).alias("changed_sha256"))
+    whole = documents.select("doc_id", F.unhex(F.md5("text")).alias("text_key"), _words_and_checksum("text").alias("whole")) \
+        .select("doc_id", "text_key", "whole.n_words", F.col("whole.sha256").alias("whole_sha256"))
+    return whole.join(passages, "text_key", "left").select(
+        "doc_id", "n_words", F.coalesce("n_removed", F.lit(0)).cast("long").alias("n_removed"),
+        F.coalesce("changed_sha256", "whole_sha256").alias("kept_sha256"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest embeddings found for every twentieth vec_id, by inner product."""
+    return vector_neighbours.nearest_vectors(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def largest_embedding_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 5 largest integer inner products of every fiftieth vec_id with all other embeddings, exactly."""
+    return inner_products.largest_products(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
