@@ -16,6 +16,7 @@ from citypulse.llm import (
     inner_products,
     near_copies,
     packing,
+    segmentations,
     sharding,
     shared_passages,
     token_counts,
@@ -29,6 +30,7 @@ from citypulse.llm.tables import read_table
 from citypulse.session import new_run_dir
 
 BYTE_VOCABULARY, WORD_VOCABULARY = "byte_bpe_50k.json", "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 @F.pandas_udf("n_words long, sha256 string")
@@ -99,3 +101,9 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def largest_embedding_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 5 largest integer inner products of every fiftieth vec_id with all other embeddings, exactly."""
     return inner_products.largest_products(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def document_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three best segmentations of every document into SentencePiece pieces, with a checksum of the ids."""
+    found = segmentations.best_segmentations(read_table(spark, data_dir, "documents"), vocabulary_path(PIECE_MODEL))
+    return found.select("doc_id", "rank", "score", F.expr("octet_length(ids) div 4").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"), "restored")
