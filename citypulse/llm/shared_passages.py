@@ -28,7 +28,7 @@ from citypulse.llm.tables import stored
 
 #: Words of an anchor.
 ANCHOR_WORDS = 6
-#: Factor of the second hash, which makes a window's key 128 bits long.
+#: Factor of the second hash, whose upper 31 bits make a window's key 95 bits long.
 _SECOND = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -63,9 +63,9 @@ def repeated_passages(documents: DataFrame, window: int = 35) -> DataFrame:
     ``text_key`` is the MD5 checksum of the text. A word is removed if a window
     of ``window`` words around it also starts anywhere else, in the same text or
     another. ``kept_text`` joins the other words by single spaces. ``factors``
-    names the removed passages by first word, number of words and the checksum
-    number of a text that holds them too; it is null for texts that occur more
-    than once. Texts that keep all words are not in the result.
+    names the removed passages by first word, number of words and the first text,
+    in the order of this run, that holds them (for that text, itself); it is
+    null for texts that occur more than once. Texts that keep all words are not in the result.
     """
     texts = _with_key(documents.select("text")).where("text is not null")
 
@@ -85,7 +85,8 @@ def repeated_passages(documents: DataFrame, window: int = 35) -> DataFrame:
     shared = stored(classes.select(F.explode("anchors").alias("anchor")).groupBy("anchor").count().where("count > 1").select("anchor"), "shared-anchors")
     suspects = classes.select("text_key", "copies", F.explode(F.array_distinct("anchors")).alias("anchor")).join(shared, "anchor") \
         .groupBy("text_key").agg(F.first("copies").alias("copies"), F.collect_list("anchor").alias("anchors"))
-    suspect_texts = stored(texts.dropDuplicates(["text_key"]).join(suspects, "text_key"), "suspect-texts")
+    numbered = texts.dropDuplicates(["text_key"]).join(suspects, "text_key").withColumn("text_number", F.monotonically_increasing_id())
+    suspect_texts = stored(numbered, "suspect-texts")
 
     def indexed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in (part for whole in batches for part in np.array_split(whole, len(whole) // 200 + 1)):
@@ -98,13 +99,13 @@ def repeated_passages(documents: DataFrame, window: int = 35) -> DataFrame:
             if found:
                 starts, a, b = map(np.concatenate, zip(*found, strict=True))
                 rows = np.repeat(np.arange(len(batch)), [len(f[0]) for f in found])
-                yield pd.DataFrame({"text_key": batch["text_key"].to_numpy()[rows], "copies": batch["copies"].to_numpy()[rows],
-                                    "start": starts, "a": a.view(np.int64), "b": b.view(np.int64)})
+                yield pd.DataFrame({"text_number": batch["text_number"].to_numpy()[rows], "copies": batch["copies"].to_numpy()[rows],
+                                    "start": starts, "a": a.view(np.int64), "b": (b >> np.uint64(33)).astype(np.int32)})
 
-    windows = stored(suspect_texts.mapInPandas(indexed, "text_key binary, copies long, start int, a long, b long"), "windows")
-    repeated = stored(windows.groupBy("a", "b").agg(F.count("*").alias("n"), F.min(F.xxhash64("text_key")).alias("reference"))
+    windows = stored(suspect_texts.mapInPandas(indexed, "text_number long, copies long, start int, a long, b int"), "windows")
+    repeated = stored(windows.groupBy("a", "b").agg(F.count("*").alias("n"), F.min("text_number").alias("reference"))
                       .where("n > 1").drop("n"), "repeated-windows")
-    marks = windows.where("copies = 1").join(repeated, ["a", "b"]).groupBy("text_key") \
+    marks = windows.where("copies = 1").join(repeated, ["a", "b"]).groupBy("text_number") \
         .agg(F.array_sort(F.collect_list(F.struct("start", "reference"))).alias("marks"))
 
     def removed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -120,7 +121,7 @@ def repeated_passages(documents: DataFrame, window: int = 35) -> DataFrame:
             yield pd.DataFrame(rows, columns=["text_key", "n_removed", "kept_text", "factors"])
 
     factors = "array<struct<start: int, n_words: int, reference: long>>"
-    parts = suspect_texts.select("text_key", "text").join(marks, "text_key").mapInPandas(
+    parts = suspect_texts.select("text_number", "text_key", "text").join(marks, "text_number").mapInPandas(
         removed, f"text_key binary, n_removed long, kept_text string, factors {factors}")
     copies = classes.where("copies > 1").select("text_key", F.col("n_words").alias("n_removed"), F.lit("").alias("kept_text"),
                                                 F.lit(None).cast(factors).alias("factors"))
