@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 
 from citypulse.functions.values import parking_text_from_icon
 
-# The rule table is configuration; a larger one is a mistake, not data.
-MAX_RULES = 10_000
+
+# The only field that is read from the marker's icon instead of after a label.
+ICON_FIELD = "parking"
 
 
 @dataclass(frozen=True)
@@ -36,11 +37,11 @@ class Rule:
 def label_pattern(label: str) -> str:
     """Java regex capturing the text after the last ``label`` on the first line holding it.
 
-    ``.`` stops at a newline, so the greedy ``.*`` stays on one line and backs
+    Lines end at a newline only, so the greedy start stays on one line and backs
     off to the last occurrence there; ``[^<]*`` then runs to the next ``<``
     (across newlines) or the end of the text.
     """
-    return ".*" + "\\Q" + label.replace("\\E", "\\E\\\\E\\Q") + "\\E([^<]*)"
+    return "[^\\n]*" + "\\Q" + label.replace("\\E", "\\E\\\\E\\Q") + "\\E([^<]*)"
 
 
 class RuleSet:
@@ -57,9 +58,7 @@ class RuleSet:
 
     @classmethod
     def from_df(cls, rules: DataFrame) -> RuleSet:
-        rows = rules.select("tag", "field", "label", "numeric").distinct().limit(MAX_RULES + 1).collect()
-        if len(rows) > MAX_RULES:
-            raise ValueError(f"extraction rule table has more than {MAX_RULES} rows")
+        rows = rules.select("tag", "field", "label", "numeric").distinct().collect()
         return cls([Rule(r["tag"], r["field"], r["label"], bool(r["numeric"])) for r in rows])
 
     def fields_of(self, tag: str, numeric_only: bool = False) -> list[str]:
@@ -99,7 +98,7 @@ class RuleSet:
                 if rule.tag != tag or rule.field is None:
                     continue
                 if rule.label is None:
-                    captured = parking_text_from_icon(text)
+                    captured = parking_text_from_icon(text) if rule.field == ICON_FIELD else F.lit(None).cast("string")
                 else:
                     pattern = label_pattern(rule.label)
                     captured = F.when(text.rlike(pattern), F.regexp_extract(text, pattern, 1))

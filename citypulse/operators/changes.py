@@ -7,11 +7,10 @@ A, A, B, A keeps the first, third and fourth marker, so this is not a
 de-duplication. A change of position alone does not count.
 
 The comparison needs each marker's predecessor. A window partitioned by title
-would send a hot sensor's whole history to one task, so the markers are
-instead range-partitioned on the full ordering key, which splits a hot title
-across tasks; the predecessor is found inside each range, and the first row
-of each range takes the last row of the preceding range, a table with one row
-per range.
+alone would send a hot sensor's whole history to one task, so the history is
+split by day, a fixed key. Inside a day the predecessor is the row before; a
+day's first marker takes the last digest of the title's previous day that has
+markers, from a table with one row per title and day.
 """
 
 from __future__ import annotations
@@ -27,36 +26,15 @@ def change_digest() -> F.Column:
     return F.sha2(F.to_json(F.struct(F.col("content"), F.col("image"))), 256)
 
 
-def drop_unchanged(markers: DataFrame, ranges: int | None = None) -> DataFrame:
+def drop_unchanged(markers: DataFrame) -> DataFrame:
     """Markers whose (content, image) differs from the same title's previous marker."""
-    spark = markers.sparkSession
-    n = ranges or max(spark.sparkContext.defaultParallelism, 1)
-    pair = F.struct(F.col("content"), F.col("image"))
-    staged = (markers.withColumn("_pair", pair)
-              .withColumn("_t", F.coalesce(F.col("title"), F.lit("")))
-              .withColumn("_tn", F.col("title").isNull()))
-    sort_key = ["_tn", "_t", *ORDER]
-    ranged = (staged.repartitionByRange(n, *sort_key)
-              .withColumn("_part", F.spark_partition_id()))
-    w = Window.partitionBy("_part").orderBy(*sort_key)
-    with_prev = (ranged.withColumn("_prev_pair", F.lag("_pair").over(w))
-                 .withColumn("_prev_tn", F.lag("_tn").over(w))
-                 .withColumn("_prev_t", F.lag("_t").over(w))
-                 .withColumn("_rn", F.row_number().over(w)))
-    # The last row of each non-empty range, paired with the next non-empty range:
-    # a table with one row per range, ordered in a single small window.
-    last_of_range = (ranged.groupBy("_part")
-                     .agg(F.max(F.struct(*sort_key, "_pair")).alias("_last")))
-    boundary = last_of_range.select(
-        "_part", F.lag("_last").over(Window.orderBy("_part")).alias("_b"))
-    boundary = boundary.select("_part", F.col("_b._tn").alias("_b_tn"), F.col("_b._t").alias("_b_t"),
-                               F.col("_b._pair").alias("_b_pair"))
-    joined = with_prev.join(F.broadcast(boundary), "_part", "left")
-    first = F.col("_rn") == 1
-    prev_tn = F.when(first, F.col("_b_tn")).otherwise(F.col("_prev_tn"))
-    prev_t = F.when(first, F.col("_b_t")).otherwise(F.col("_prev_t"))
-    prev_pair = F.when(first, F.col("_b_pair")).otherwise(F.col("_prev_pair"))
-    same_title = prev_tn.eqNullSafe(F.col("_tn")) & prev_t.eqNullSafe(F.col("_t")) & prev_tn.isNotNull()
-    unchanged = same_title & prev_pair["content"].eqNullSafe(F.col("content")) & \
-        prev_pair["image"].eqNullSafe(F.col("image"))
-    return joined.where(~unchanged).select(*markers.columns)
+    title = ["_null_title", "_title"]
+    staged = markers.withColumns({
+        "_null_title": F.col("title").isNull(), "_title": F.coalesce("title", F.lit("")),
+        "_day": F.to_date("request_time"), "_digest": change_digest()})
+    last_of_day = staged.groupBy(*title, "_day").agg(F.max_by("_digest", F.struct(*ORDER)).alias("_last"))
+    day_before = last_of_day.withColumn("_before", F.lag("_last").over(Window.partitionBy(*title).orderBy("_day"))).drop("_last")
+    in_day = Window.partitionBy(*title, "_day").orderBy(*ORDER)
+    with_previous = staged.withColumn("_previous", F.lag("_digest").over(in_day)).join(day_before, [*title, "_day"])
+    previous = F.coalesce("_previous", "_before")
+    return with_previous.where(previous.isNull() | (previous != F.col("_digest"))).select(*markers.columns)

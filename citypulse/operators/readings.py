@@ -6,11 +6,13 @@ the sensor id, identifies a series, so co-located sensors share series.
 
 from __future__ import annotations
 
+import itertools
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citypulse.functions.rules import RuleSet
-from citypulse.session import bounded_broadcast
 from citypulse.sources.archive import archive_field_texts
 from citypulse.functions.timeslots import DEFAULT_WIDTH_MINUTES, floor_time
 from citypulse.functions.values import leading_number, parking_value
@@ -77,21 +79,33 @@ def sample_records(records: DataFrame, fraction: float = 0.1, with_replacement:
                    seed: int = 17) -> DataFrame:
     """Seeded sample of whole records, drawn before flattening.
 
-    Spark's Poisson sampler is per partition: the same seed and the same input
-    partitioning give the same rows.
+    Each record's draw comes from a hash of the seed and the record, so the
+    sample doesn't depend on how the input is partitioned; identical records
+    are drawn alike. With replacement, a record is drawn a Poisson-distributed
+    number of times with mean ``fraction``.
     """
-    return records.sample(withReplacement=with_replacement, fraction=fraction, seed=seed)
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.to_json(F.struct(*records.columns))), 11) / F.lit(float(1 << 53))
+    if not with_replacement:
+        return records.where(draw < fraction)
+    below, term, times = math.exp(-fraction), math.exp(-fraction), F.lit(0)
+    for n in itertools.count(1):  # count the steps of the distribution function below the draw
+        times = times + (F.col("_draw") >= below).cast("int")
+        term *= fraction / n
+        if below + term == below:
+            break
+        below += term
+    drawn = records.withColumn("_draw", draw).withColumn("_times", times).where("_times > 0")
+    return drawn.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times"))).select(*records.columns)
 
 
 def _stats_lookup(stats: DataFrame) -> DataFrame:
     """Usable statistics: the measures with a positive stddev.
 
-    The statistics table holds one row per measure; it is broadcast after a
-    row-count check (see ``bounded_broadcast``), so the readings are never
-    shuffled for the lookup.
+    The statistics table holds one row per measure, so the planner broadcasts
+    it by its size and the readings are not shuffled for the lookup.
     """
     usable = stats.where(F.col("stddev").isNotNull() & (F.col("stddev") > 0) & F.col("mean").isNotNull())
-    return bounded_broadcast(usable.select("measure", F.col("mean").alias("_mean"), F.col("stddev").alias("_stddev")))
+    return usable.select("measure", F.col("mean").alias("_mean"), F.col("stddev").alias("_stddev"))
 
 
 def sigma_filter(readings: DataFrame, stats: DataFrame, k: float = 2.0) -> DataFrame:

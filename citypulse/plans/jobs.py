@@ -96,12 +96,12 @@ def day_cluster_job(means: DataFrame, tables: ProfileTables, measures=None, k: i
     if measures is not None:
         means = means.where(F.col("measure").isin(*list(measures)))
     profiles = day_profiles(means, width_minutes)
-    tables.write("day_profiles", profiles)
+    tables.upsert("day_profiles", profiles, PROFILES)
     days = complete_days(tables.read("day_profiles", PROFILES), width_minutes).persist()
     centers = kmeans.fit_fixed_start(days, k, iterations)
     tables.write("cluster_centers", centers)
-    labels = kmeans.assign(days, centers, broadcast_centers=True)
-    tables.write("day_clusters", labels.select("measure", "day", "cluster_id", "distance"))
+    labels = kmeans.assign(days, centers)
+    tables.upsert("day_clusters", labels, LABELS)
     days.unpersist()
     stored = tables.read("day_clusters", LABELS)
     prof = tables.read("day_profiles", PROFILES)

@@ -87,17 +87,3 @@ def spread(df):
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
-
-
-# Lookups broadcast by bounded_broadcast: at most this many rows.
-BROADCAST_MAX_ROWS = 100_000
-
-
-def bounded_broadcast(df, max_rows: int = BROADCAST_MAX_ROWS):
-    """Broadcast a lookup table only after checking its size; beyond the bound leave the join to the planner."""
-    from pyspark.sql import functions as F
-
-    if df.isStreaming:
-        return df
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df

@@ -43,6 +43,17 @@ def parse_once(*exprs: Column) -> list[Column]:
     return [F.inline(F.array(F.struct(*exprs)))]
 
 
+def is_one_object(text: Column) -> Column:
+    """Whether a text that starts with ``{`` and ends with ``}`` is one object, not several or one brace too many.
+
+    Put between two keys of another object, one object leaves just these two.
+    Text with a single ``}`` can't be anything else and isn't parsed again.
+    """
+    around = F.from_json(F.concat(F.lit('{"object":'), text, F.lit(',"end":1}')), "map<string,variant>", STRICT_JSON)
+    one_brace = F.length(text) - F.length(F.replace(text, F.lit("}"))) == 1
+    return one_brace | F.coalesce(F.size(around) == 2, F.lit(False))
+
+
 def doc_schema(rules: RuleSet, numeric_fields: bool = True) -> T.StructType:
     """Declared struct of the keys the jobs read; typed keys are variants."""
     fields = [T.StructField("title", T.StringType()), T.StructField("tags", T.VariantType()),
@@ -73,7 +84,7 @@ def parse_lines(lines: DataFrame, rules: RuleSet, numeric_fields: bool = True,
     parsed = lines.select("*", *parse_once(doc.alias("_j")))
     j = F.col("_j")
     time_text = F.when(is_json_string(j[TIME_KEY]), j[TIME_KEY].cast("string"))
-    complete = j.isNotNull() & j[CORRUPT].isNull() & line.rlike(r"^\s*\{") & line.rlike(r"\}\s*$")
+    complete = j.isNotNull() & j[CORRUPT].isNull() & line.rlike(r"^\s*\{") & line.rlike(r"\}\s*$") & is_one_object(line)
     request_time = poll_time(time_text)
     reason = (F.when(line.isNull() | line.rlike(r"^\s*$"), F.lit("empty"))
               .when(~complete, F.lit("bad_json"))

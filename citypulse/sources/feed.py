@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citypulse.functions.values import poll_time
-from citypulse.sources.archive import STRICT_JSON, parse_once
+from citypulse.sources.archive import STRICT_JSON, is_one_object, parse_once
 from citypulse.sources.tables import FEED_POLLS
 
 MARKER_KEYS = ("title", "tags", "latitude", "longitude", "content", "image")
@@ -29,7 +29,7 @@ def parse_messages(polls: DataFrame) -> DataFrame:
     sep = F.instr(value, "~")
     time_text = F.when(sep > 0, F.substring(value, F.lit(1), sep - 1))
     payload = F.when(sep > 0, F.expr("substring(value, instr(value, '~') + 1)"))
-    doc = F.when(payload.rlike(r"\}\s*$"), F.from_json(payload, "map<string,variant>", STRICT_JSON))
+    doc = F.when(payload.rlike(r"\}\s*$") & is_one_object(payload), F.from_json(payload, "map<string,variant>", STRICT_JSON))
     staged = polls.select("*", *parse_once(poll_time(time_text).alias("request_time"), doc.alias("_doc")))
     markers_v = F.col("_doc")["markers"]
     is_array = F.coalesce(F.schema_of_variant(markers_v).startswith("ARRAY"), F.lit(False))

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from citypulse.session import work_root
+from citypulse.session import use_utc, work_root
 
 MEANS_KEY = ("measure", "bucket", "latitude", "longitude")
 MEANS_COLUMNS = ("measure", "bucket", "latitude", "longitude", "value")
@@ -63,7 +63,7 @@ class MeansStore:
     """The stored quarter-hour means, in the by-time and by-sensor layouts."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
+        self.spark = use_utc(spark)  # day folders follow UTC whatever the session was set to
         self.path = path.rstrip("/")
         self.by_time_path = f"{self.path}/by_time"
         self.by_sensor_path = f"{self.path}/by_sensor"
@@ -157,7 +157,8 @@ def column_upsert(stored: DataFrame, new_values: DataFrame, columns: tuple[str,
 class ProfileTables:
     """Day profiles, day labels and centroids, partitioned by measure.
 
-    A run rewrites only the measures it computed (dynamic partition overwrite).
+    ``write`` replaces all rows of the measures it is given (centroids);
+    ``upsert`` replaces those with the same measure and day and keeps other days.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -168,5 +169,19 @@ class ProfileTables:
         (rows.repartition("measure").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("measure").parquet(f"{self.path}/{name}"))
 
+    def upsert(self, name: str, rows: DataFrame, schema: T.StructType) -> None:
+        """Add rows with one for each (measure, day), in place of stored ones with the same key."""
+        ensure_checkpoint_dir(self.spark)
+        rows = rows.select(*schema.names)
+        if self._exists(name):
+            touched = self.read(name, schema).join(rows.select("measure").distinct(), "measure", "left_semi")
+            kept = touched.join(rows.select("measure", "day"), ["measure", "day"], "left_anti")
+            rows = rows.unionByName(kept).checkpoint(eager=True)
+        self.write(name, rows)
+
+    def _exists(self, name: str) -> bool:
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}")
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
     def read(self, name: str, schema: T.StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.path}/{name}")

@@ -69,15 +69,26 @@ def marker_rows(spark, rows):
 def test_drop_unchanged_keeps_changes_not_duplicates(spark):
     rows = [(1, 0, "s", "A", "i"), (2, 0, "s", "A", "i"), (3, 0, "s", "B", "i"), (4, 0, "s", "A", "i"),
             (5, 0, None, "A", None), (6, 0, None, "A", None), (7, 0, None, "A", ""), (8, 0, "t", None, None)]
-    for ranges in (1, 3, 8):
-        kept = drop_unchanged(marker_rows(spark, rows), ranges=ranges)
-        assert sorted(r.msg_id for r in kept.collect()) == [1, 3, 4, 5, 7, 8]
     once = drop_unchanged(marker_rows(spark, rows))
+    assert sorted(r.msg_id for r in once.collect()) == [1, 3, 4, 5, 7, 8]
     assert drop_unchanged(once).count() == once.count()
 
 
-def test_drop_unchanged_hot_title_across_ranges(spark):
-    # One sensor holding every row: the comparison must cross range boundaries.
-    rows = [(m, 0, "hot", "A" if (m // 3) % 2 else "B", "i") for m in range(60)]
-    kept = drop_unchanged(marker_rows(spark, rows), ranges=7)
-    assert sorted(r.msg_id for r in kept.collect()) == list(range(0, 60, 3))
+def test_drop_unchanged_across_days(spark):
+    # One sensor, and markers without a title, over many days, some of them without markers.
+    start = dt.datetime(2024, 1, 1)
+    rows = [(m, 0, start + dt.timedelta(hours=7 * m + 72 * (m // 20)), title, "A" if (m // 3) % 2 else "B", "i")
+            for m in range(300) for title in ("hot", None)]
+    markers = spark.createDataFrame(rows, "msg_id long, pos int, request_time timestamp, title string, content string, image string")
+    for parts in (1, 7):
+        kept = drop_unchanged(markers.repartition(parts)).collect()
+        assert sorted(r.msg_id for r in kept if r.title) == list(range(0, 300, 3))
+        assert sorted(r.msg_id for r in kept if r.title is None) == list(range(0, 300, 3))
+
+
+def test_only_one_complete_object_is_a_payload(spark):
+    # Made-up payloads, broken on purpose.
+    good = '{"markers":[{"title":"a"}]}'
+    payloads = [good, good + " " + good, good + "}", good + ' {"a":1}', good + "  "]
+    polls = spark.createDataFrame([(i, "k", "2024-01-01 00:00:00~" + p, None) for i, p in enumerate(payloads)], FEED_POLLS)
+    assert sorted((r.msg_id, r.reason) for r in snapshot_rejects(polls).collect()) == [(1, "bad_json"), (2, "bad_json"), (3, "bad_json")]
