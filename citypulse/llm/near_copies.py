@@ -140,13 +140,13 @@ def near_copy_groups(documents: DataFrame, percent: int = 75) -> DataFrame:
     named = sketches.where("doc_id is not null and set_hash is not null")
     classes = stored(named.groupBy("set_hash").agg(F.min("doc_id").alias("node")), "equal-sets")
     singles = named.join(classes.select(F.col("node").alias("doc_id"), "set_hash"), ["doc_id", "set_hash"], "left_semi")
-    members = singles.select(F.col("doc_id").alias("node"), F.posexplode("keys").alias("band", "key")).distinct()
+    members = singles.select(F.col("doc_id").alias("node"), "n_shingles", F.posexplode("keys").alias("band", "key")).distinct()
     shared = stored(members.groupBy("band", "key").agg(F.count("*").alias("n"), F.min("node").alias("centre")).where("n > 1"), "shared-keys")
     buckets = stored(members.join(shared, ["band", "key"]), "buckets")
     links = stored(confirmed_links(documents, buckets.where("node <> centre").select("node", "centre").distinct(), percent), "confirmed")
     groups = components(links)
     tried = 1
-    while not (open_ := _unsettled(buckets, groups, tried)).isEmpty():
+    while not (open_ := _unsettled(buckets, groups, tried, percent)).isEmpty():
         more = stored(confirmed_links(documents, open_, percent), "confirmed")
         if not more.isEmpty():
             links = links.union(more)
@@ -159,13 +159,17 @@ def near_copy_groups(documents: DataFrame, percent: int = 75) -> DataFrame:
         .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
 
 
-def _unsettled(buckets: DataFrame, groups: DataFrame, tried: int) -> DataFrame:
-    """Pairs (node, centre) of different groups in a bucket, for centres ``tried`` to ``2 * tried`` in its order of nodes."""
+def _unsettled(buckets: DataFrame, groups: DataFrame, tried: int, percent: int) -> DataFrame:
+    """Pairs (node, centre) of different groups in a bucket, for centres ``tried`` to ``2 * tried`` in its order of nodes.
+
+    Sets whose sizes alone keep them below ``percent`` are no pair.
+    """
     grouped = buckets.where(F.col("n") > tried).join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed_ = grouped.groupBy("band", "key").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b").select("band", "key")
-    rows = stored(grouped.join(mixed_, ["band", "key"], "left_semi").select("band", "key", "node", "component"), "mixed-buckets")
+    rows = stored(grouped.join(mixed_, ["band", "key"], "left_semi").select("band", "key", "node", "n_shingles", "component"), "mixed-buckets")
     order = Window.partitionBy("band", "key").orderBy("node")
     centres = rows.withColumn("rank", F.row_number().over(order) - 1).where(F.col("rank").between(tried, 2 * tried)) \
-        .select("band", "key", F.col("node").alias("centre"), F.col("component").alias("other"))
-    pairs = rows.join(centres, ["band", "key"]).where("component <> other and node <> centre")
+        .select("band", "key", F.col("node").alias("centre"), F.col("n_shingles").alias("size"), F.col("component").alias("other"))
+    pairs = rows.join(centres, ["band", "key"]).where("component <> other and node <> centre") \
+        .where(100 * F.least("n_shingles", "size") >= percent * F.greatest("n_shingles", "size"))
     return stored(pairs.select(F.greatest("node", "centre").alias("node"), F.least("node", "centre").alias("centre")).distinct(), "open-pairs")
