@@ -33,7 +33,6 @@ BYTE_VOCABULARY, WORD_VOCABULARY = "byte_bpe_50k.json", "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 
 
-@F.pandas_udf("n_words long, sha256 string")
 def _words_and_checksum(texts: pd.Series) -> pd.DataFrame:
     """The number of words of each text, and the SHA-256 checksum of them joined by single spaces."""
     words = [words_of(text) for text in texts]
@@ -84,9 +83,10 @@ def near_copies_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document also stand elsewhere in windows of 35 words, and a checksum of the other words."""
+    checked = F.pandas_udf(_words_and_checksum, "n_words long, sha256 string")
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     passages = shared_passages.repeated_passages(documents).select("text_key", "n_removed", F.sha2("kept_text", 256).alias("changed_sha256"))
-    whole = documents.select("doc_id", F.unhex(F.md5("text")).alias("text_key"), _words_and_checksum("text").alias("whole")) \
+    whole = documents.select("doc_id", F.unhex(F.md5("text")).alias("text_key"), checked("text").alias("whole")) \
         .select("doc_id", "text_key", "whole.n_words", F.col("whole.sha256").alias("whole_sha256"))
     return whole.join(passages, "text_key", "left").select(
         "doc_id", "n_words", F.coalesce("n_removed", F.lit(0)).cast("long").alias("n_removed"),
