@@ -89,7 +89,7 @@ def repeated_passages(documents: DataFrame, window: int = 35) -> DataFrame:
     suspect_texts = stored(numbered, "suspect-texts")
 
     def indexed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in (part for whole in batches for part in np.array_split(whole, len(whole) // 200 + 1)):
+        for batch in (whole.iloc[at:at + 200] for whole in batches for at in range(0, len(whole), 200)):
             found = []
             for text, anchors in zip(batch["text"], batch["anchors"], strict=True):
                 hashes = word_hashes(words_of(text))
