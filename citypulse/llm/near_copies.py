@@ -6,9 +6,11 @@ keeps its least hash. Empty bins borrow from a bin chosen by a fixed probe
 order, so that signatures agree as often as the sets do. Bands of positions
 make buckets. In each bucket only its first member is compared with the others,
 a star, so candidates grow with the members and not with their pairs. Buckets
-whose members then lie in different groups are taken up again with the next
-members as centres, twice as many each time, until no pair of different groups
-in a bucket is left untried.
+whose members then lie in different groups are taken up twice more. First their
+most central members are compared with the others: those that share the most
+buckets join most of a group. What is still outside a bucket's largest group is
+then compared with all its members, so no pair of different groups is left
+untried. Pairs whose sizes or parities prove them too different are not compared.
 
 Equal sets are compared once. Sets travel to the centres they are compared
 with in portions of bounded size, so a centre with many partners is no hot spot.
@@ -32,6 +34,10 @@ BANDS, BAND_ROWS = 40, 5
 _BINS = BANDS * BAND_ROWS
 #: Partners that are compared with one copy of a centre's set.
 PORTION = 256
+#: Central members of a bucket that are compared with the others before all are.
+CENTRAL = 64
+#: Bits of a set's parity: each tells whether an odd number of its shingles fall there.
+PARITY_BITS = 1024
 _PROBES = np.random.default_rng(5).integers(0, _BINS, (64 * 32, _BINS))
 
 
@@ -59,14 +65,23 @@ def band_keys(shingles: np.ndarray) -> np.ndarray:
     return mixed(rows.reshape(BANDS, BAND_ROWS).sum(axis=1, dtype=np.uint64)).view(np.int64)
 
 
+def parity(shingles: np.ndarray) -> np.ndarray:
+    """Which of ``PARITY_BITS`` hold an odd number of ``shingles``, as 64-bit integers.
+
+    What two sets share cancels out, so their parities differ in as many bits as the sets differ in shingles, or fewer.
+    """
+    counts = np.bincount((shingles % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+
+
 def _sketched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = []
         for text in batch["text"]:
             shingles = shingle_set(text)
             rows.append((len(shingles), xxh3_128_digest(shingles.tobytes()) if len(shingles) else None,
-                         band_keys(shingles) if len(shingles) else None))
-        yield pd.DataFrame(rows, columns=["n_shingles", "set_hash", "keys"]).assign(doc_id=batch["doc_id"].astype("Int64"))
+                         band_keys(shingles) if len(shingles) else None, parity(shingles) if len(shingles) else None))
+        yield pd.DataFrame(rows, columns=["n_shingles", "set_hash", "keys", "parity"]).assign(doc_id=batch["doc_id"].astype("Int64"))
 
 
 def _compared(percent: int):
@@ -136,7 +151,7 @@ def near_copy_groups(documents: DataFrame, percent: int = 75) -> DataFrame:
     document. An empty table gives an empty result.
     """
     documents = documents.select("doc_id", "text")
-    sketches = stored(documents.mapInPandas(_sketched, "n_shingles long, set_hash binary, keys array<long>, doc_id long"), "sketches")
+    sketches = stored(documents.mapInPandas(_sketched, "n_shingles long, set_hash binary, keys array<long>, parity array<long>, doc_id long"), "sketches")
     named = sketches.where("doc_id is not null and set_hash is not null")
     classes = stored(named.groupBy("set_hash").agg(F.min("doc_id").alias("node")), "equal-sets")
     singles = named.join(classes.select(F.col("node").alias("doc_id"), "set_hash"), ["doc_id", "set_hash"], "left_semi")
@@ -145,13 +160,15 @@ def near_copy_groups(documents: DataFrame, percent: int = 75) -> DataFrame:
     buckets = stored(members.join(shared, ["band", "key"]), "buckets")
     links = stored(confirmed_links(documents, buckets.where("node <> centre").select("node", "centre").distinct(), percent), "confirmed")
     groups = components(links)
-    tried = 1
-    while not (open_ := _unsettled(buckets, groups, tried, percent)).isEmpty():
-        more = stored(confirmed_links(documents, open_, percent), "confirmed")
+    crowded = buckets.where("n > 2")  # two members have been compared
+    sets = stored(named.select(F.col("doc_id").alias("node"), "parity").join(
+        crowded.groupBy("node").agg(F.sum("n").alias("neighbours")), "node"), "crowded-sets")
+    for centres in (_central, _outside):
+        members = _unsettled(crowded, sets, groups)
+        more = stored(confirmed_links(documents, _possible_pairs(members, centres(members), percent), percent), "confirmed")
         if not more.isEmpty():
             links = links.union(more)
             groups = components(links)
-        tried = 2 * tried + 1
     of_sets = classes.join(groups, "node", "left").select("set_hash", F.coalesce("component", "node").alias("component"))
     found = sketches.select("doc_id", "n_shingles", "set_hash").join(of_sets, "set_hash", "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
@@ -159,17 +176,35 @@ def near_copy_groups(documents: DataFrame, percent: int = 75) -> DataFrame:
         .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
 
 
-def _unsettled(buckets: DataFrame, groups: DataFrame, tried: int, percent: int) -> DataFrame:
-    """Pairs (node, centre) of different groups in a bucket, for centres ``tried`` to ``2 * tried`` in its order of nodes.
+def _unsettled(buckets: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFrame:
+    """The members of all buckets that hold different groups, with their ``sets``."""
+    grouped = buckets.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    several = grouped.groupBy("band", "key").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b").select("band", "key")
+    return stored(grouped.join(several, ["band", "key"]).join(sets, "node"), "mixed-buckets")
+
+
+def _central(members: DataFrame) -> DataFrame:
+    """The ``CENTRAL`` members of each bucket with the most neighbours in all buckets."""
+    order = Window.partitionBy("band", "key").orderBy(F.desc("neighbours"), "node")
+    return members.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= CENTRAL)
+
+
+def _outside(members: DataFrame) -> DataFrame:
+    """The members of each bucket that are not in its largest group."""
+    sizes = members.groupBy("band", "key", "component").count()
+    largest = sizes.groupBy("band", "key").agg(F.max(F.struct("count", "component")).alias("largest"))
+    return members.join(largest, ["band", "key"]).where("component <> largest.component")
+
+
+def _possible_pairs(members: DataFrame, centres: DataFrame, percent: int) -> DataFrame:
+    """Pairs (node, centre) of a member and one of the ``centres`` of its bucket that lie in different groups.
 
-    Sets whose sizes alone keep them below ``percent`` are no pair.
+    Pairs that can't be similar by ``percent`` are left out: their sizes differ too much, or their parities do.
     """
-    grouped = buckets.where(F.col("n") > tried).join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    mixed_ = grouped.groupBy("band", "key").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b").select("band", "key")
-    rows = stored(grouped.join(mixed_, ["band", "key"], "left_semi").select("band", "key", "node", "n_shingles", "component"), "mixed-buckets")
-    order = Window.partitionBy("band", "key").orderBy("node")
-    centres = rows.withColumn("rank", F.row_number().over(order) - 1).where(F.col("rank").between(tried, 2 * tried)) \
-        .select("band", "key", F.col("node").alias("centre"), F.col("n_shingles").alias("size"), F.col("component").alias("other"))
-    pairs = rows.join(centres, ["band", "key"]).where("component <> other and node <> centre") \
-        .where(100 * F.least("n_shingles", "size") >= percent * F.greatest("n_shingles", "size"))
-    return stored(pairs.select(F.greatest("node", "centre").alias("node"), F.least("node", "centre").alias("centre")).distinct(), "open-pairs")
+    others = centres.select("band", "key", F.col("node").alias("other"), F.col("n_shingles").alias("size"),
+                            F.col("component").alias("group"), F.col("parity").alias("bits"))
+    differing = sum(F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("bits")[i])) for i in range(PARITY_BITS // 64))
+    pairs = members.join(others, ["band", "key"]).where("component <> group and node <> centre and other <> centre") \
+        .where(100 * F.least("n_shingles", "size") >= percent * F.greatest("n_shingles", "size")) \
+        .where((100 + percent) * differing <= (100 - percent) * (F.col("n_shingles") + F.col("size")))
+    return stored(pairs.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("centre")).distinct(), "open-pairs")
