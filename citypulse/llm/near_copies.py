@@ -154,8 +154,9 @@ def near_copy_groups(documents: DataFrame, percent: int = 75) -> DataFrame:
     sketches = stored(documents.mapInPandas(_sketched, "n_shingles long, set_hash binary, keys array<long>, parity array<long>, doc_id long"), "sketches")
     named = sketches.where("doc_id is not null and set_hash is not null")
     classes = stored(named.groupBy("set_hash").agg(F.min("doc_id").alias("node")), "equal-sets")
-    singles = named.join(classes.select(F.col("node").alias("doc_id"), "set_hash"), ["doc_id", "set_hash"], "left_semi")
-    members = singles.select(F.col("doc_id").alias("node"), "n_shingles", F.posexplode("keys").alias("band", "key")).distinct()
+    singles = named.join(classes.select(F.col("node").alias("doc_id"), "set_hash"), ["doc_id", "set_hash"], "left_semi") \
+        .dropDuplicates(["doc_id", "set_hash"])  # before there is a row for each band
+    members = singles.select(F.col("doc_id").alias("node"), "n_shingles", F.posexplode("keys").alias("band", "key"))
     shared = stored(members.groupBy("band", "key").agg(F.count("*").alias("n"), F.min("node").alias("centre")).where("n > 1"), "shared-keys")
     buckets = stored(members.join(shared, ["band", "key"]), "buckets")
     links = stored(confirmed_links(documents, buckets.where("node <> centre").select("node", "centre").distinct(), percent), "confirmed")
