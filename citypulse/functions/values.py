@@ -31,8 +31,7 @@ def format_poll_time(ts: Column) -> Column:
 
 def leading_number(text: Column) -> Column:
     """The value of a printed reading: '21.5 C' -> 21.5, '1,5' -> 1.0; null if none."""
-    run = F.regexp_extract(text, LEADING_DECIMAL, 1)
-    return F.when(run != F.lit(""), run.try_cast("double"))
+    return F.regexp_extract(text, LEADING_DECIMAL, 1).try_cast("double")
 
 
 def parking_value(text: Column) -> Column:

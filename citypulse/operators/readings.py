@@ -52,14 +52,12 @@ def archive_readings(lines: DataFrame, rules: RuleSet, keep: tuple[str, ...] = (
     same pass.
     """
     texts = archive_field_texts(lines, rules, keep, usable_only=not with_rejects)
-    exploded = texts.select(*keep, "latitude", "longitude", F.col("request_time").alias("ts"), "reason",
-                            F.explode("_texts").alias("_f"))
-    value = field_value(F.col("_f.field"), F.col("_f.text"))
-    out = exploded.select(*keep, F.col("_f.field").alias("measure"), "latitude", "longitude", "ts",
-                          value.alias("value"), "reason")
-    if with_rejects:
-        return out.where(F.col("value").isNotNull() | F.col("reason").isNotNull())
-    return out.where(F.col("value").isNotNull()).drop("reason")
+    # Filtered inside the array: a filter on the exploded rows would work every value out twice.
+    valued = F.filter(F.transform("_texts", lambda f: F.struct(f["field"].alias("measure"),
+                                                               field_value(f["field"], f["text"]).alias("value"))),
+                      lambda v: v["value"].isNotNull() | v["measure"].isNull())
+    out = texts.select(*keep, "latitude", "longitude", F.col("request_time").alias("ts"), "reason", F.inline(valued))
+    return out.select(*keep, "measure", "latitude", "longitude", "ts", "value", *(["reason"] if with_rejects else []))
 
 
 def add_time_bucket(readings: DataFrame, width_minutes: int = DEFAULT_WIDTH_MINUTES) -> DataFrame:

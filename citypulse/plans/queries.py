@@ -139,18 +139,20 @@ def reference_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return _reference_stats(_readings(spark, data_dir))
 
 
-def sampled_measure_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def _sampled_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings of a sample of archive lines; a line holds one record, and its values keep their JSON types."""
     rules, _ = _rules(spark, data_dir)
-    sampled = sample_records(spark, data_dir)
-    readings = _flatten(sampled, rules)
+    return archive_readings(_sample_records(_lines(spark, data_dir), 0.1, True, DEFAULT_SEED), rules)
+
+
+def sampled_measure_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    readings = _sampled_readings(spark, data_dir)
     return readings.groupBy("measure").agg(F.count(F.lit(1)).alias("m"), F.avg("value").alias("mean"),
                                            F.stddev_samp("value").alias("stddev"))
 
 
 def sampled_quarter_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    rules, _ = _rules(spark, data_dir)
-    readings = _flatten(sample_records(spark, data_dir), rules)
-    return jobs.cleaned_means(readings, read_table(spark, data_dir, "stats_store"))
+    return jobs.cleaned_means(_sampled_readings(spark, data_dir), read_table(spark, data_dir, "stats_store"))
 
 
 def bucket_means(spark: SparkSession, data_dir: str) -> DataFrame:

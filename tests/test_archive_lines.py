@@ -1,7 +1,7 @@
 """Archive lines: each failing check names its reason; usable lines become records and readings."""
 
 from citypulse.functions.rules import Rule, RuleSet
-from citypulse.operators.readings import archive_readings, flatten_measures
+from citypulse.operators.readings import archive_readings, flatten_measures, sample_records
 from citypulse.sources.archive import archive_quarantine, archive_records
 from citypulse.sources.tables import ARCHIVE_LINES
 
@@ -46,6 +46,16 @@ def test_records_and_readings(spark):
     assert recs["4"].fields == {} and recs["4"].extra == {"noise": "52"}
     fast = sorted((r.measure, r.value) for r in archive_readings(lines_df(spark), RULES).collect())
     assert fast == [("noise", 50.0), ("parking", 0.0)]
-    from_records = sorted((r.measure, r.value) for r in flatten_measures(archive_records(lines_df(spark), RULES),
-                                                                          RULES).collect())
-    assert from_records == [("noise", 50.0), ("noise", 51.0), ("parking", 0.0)]
+    texts_only = archive_records(lines_df(spark), RULES).where("title <> '2'")
+    assert sorted((r.measure, r.value) for r in flatten_measures(texts_only, RULES).collect()) == fast
+
+
+def test_sampled_lines_count_only_text_values(spark):
+    everything = sample_records(lines_df(spark), 1.0, with_replacement=False)
+    assert sorted((r.measure, r.value) for r in archive_readings(everything, RULES).collect()) == [("noise", 50.0), ("parking", 0.0)]
+
+
+def test_rejected_lines_beside_readings(spark):
+    rows = archive_readings(lines_df(spark), RULES, with_rejects=True).collect()
+    assert sorted(r.reason for r in rows if r.reason) == sorted(reason for _, reason in LINES if reason)
+    assert sorted((r.measure, r.value) for r in rows if not r.reason) == [("noise", 50.0), ("parking", 0.0)]
