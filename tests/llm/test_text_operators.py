@@ -154,6 +154,14 @@ def test_near_copies_reach_through_a_later_hub(spark):
     assert {r.component_id for r in near_copies.near_copy_groups(rows).collect()} == {0}
 
 
+def test_parities_never_differ_more_than_their_sets():
+    words = [f"w{i}" for i in range(3000)]
+    for changed in (0, 1, 7, 300):
+        a, b = (near_copies.shingle_set(" ".join(w)) for w in (words, ["new"] * changed + words[changed:]))
+        differing = sum(int(x).bit_count() for x in (near_copies.parity(a) ^ near_copies.parity(b)).view("uint64"))
+        assert differing <= len(set(a.tolist()) ^ set(b.tolist())) and (differing > 0) == (changed > 0)
+
+
 def test_toxicity(spark, nothing):
     # Made-up documents; the insults are there to be found.
     random.seed(1)
