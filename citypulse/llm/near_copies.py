@@ -19,6 +19,7 @@ with in portions of bounded size, so a centre with many partners is no hot spot.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -26,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from citypulse.llm.shingles import mixed, shingle_set
+from citypulse.llm.shingles import mixed, shingle_sets
 from citypulse.llm.tables import stored
 
 #: Bands of positions: sets with a similarity of 0.75 miss all 40 buckets once in 50,000 pairs.
@@ -41,47 +42,58 @@ PARITY_BITS = 1024
 _PROBES = np.random.default_rng(5).integers(0, _BINS, (64 * 32, _BINS))
 
 
-def signature(shingles: np.ndarray) -> np.ndarray:
-    """One least hash per bin of the hash range, empty bins filled from others; ``shingles`` are sorted, not empty."""
-    bins = ((shingles >> np.uint64(32)) * np.uint64(_BINS) >> np.uint64(32)).astype(np.int64)
+def signatures(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """A row for each set (see ``shingle_sets``): its least hash in each bin of the hash range, empty bins filled from others.
+
+    An empty set has a row of zeros.
+    """
+    sizes = np.diff(bounds)
+    bins = ((shingles >> np.uint64(32)) * np.uint64(_BINS) >> np.uint64(32)).astype(np.int64) + np.repeat(np.arange(len(sizes)) * _BINS, sizes)
     first = np.flatnonzero(np.diff(bins, prepend=-1))
-    out, filled = np.zeros(_BINS, dtype=np.uint64), np.zeros(_BINS, dtype=bool)
+    out, filled = np.zeros(len(sizes) * _BINS, dtype=np.uint64), np.zeros(len(sizes) * _BINS, dtype=bool)
     out[bins[first]], filled[bins[first]] = shingles[first], True
-    empty = np.flatnonzero(~filled)
+    empty = np.flatnonzero(~filled & np.repeat(sizes > 0, _BINS))
     for probe in _PROBES:
         if not len(empty):
-            return out
-        source = probe[empty]
+            break
+        source = empty - empty % _BINS + probe[empty % _BINS]
         hit = filled[source]
         out[empty[hit]] = out[source[hit]]
         empty = empty[~hit]
-    out[empty] = shingles[0]
-    return out
+    out[empty] = shingles[bounds[empty // _BINS]]
+    return out.reshape(-1, _BINS)
 
 
-def band_keys(shingles: np.ndarray) -> np.ndarray:
-    """A 64-bit bucket key for each band of the signature."""
-    rows = mixed(signature(shingles) + np.arange(_BINS, dtype=np.uint64))
-    return mixed(rows.reshape(BANDS, BAND_ROWS).sum(axis=1, dtype=np.uint64)).view(np.int64)
+def band_keys(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """For each set, a 64-bit bucket key for each band of its signature."""
+    rows = mixed(signatures(shingles, bounds) + np.arange(_BINS, dtype=np.uint64))
+    return mixed(rows.reshape(-1, BANDS, BAND_ROWS).sum(axis=2, dtype=np.uint64)).view(np.int64)
 
 
-def parity(shingles: np.ndarray) -> np.ndarray:
-    """Which of ``PARITY_BITS`` hold an odd number of ``shingles``, as 64-bit integers.
+def parities(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """For each set, which of ``PARITY_BITS`` hold an odd number of its shingles, as 64-bit integers.
 
     What two sets share cancels out, so their parities differ in as many bits as the sets differ in shingles, or fewer.
     """
-    counts = np.bincount((shingles % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS)
-    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+    sizes = np.diff(bounds)
+    bits = (shingles % np.uint64(PARITY_BITS)).astype(np.int64) + np.repeat(np.arange(len(sizes)) * PARITY_BITS, sizes)
+    counts = np.bincount(bits, minlength=len(sizes) * PARITY_BITS)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64).reshape(len(sizes), -1)
+
+
+def _slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The same rows, few enough at a time that the words of their texts fit in memory."""
+    return (batch.iloc[at:at + 250] for batch in batches for at in range(0, len(batch), 250))
 
 
 def _sketched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        rows = []
-        for text in batch["text"]:
-            shingles = shingle_set(text)
-            rows.append((len(shingles), xxh3_128_digest(shingles.tobytes()) if len(shingles) else None,
-                         band_keys(shingles) if len(shingles) else None, parity(shingles) if len(shingles) else None))
-        yield pd.DataFrame(rows, columns=["n_shingles", "set_hash", "keys", "parity"]).assign(doc_id=batch["doc_id"].astype("Int64"))
+    for batch in _slices(batches):
+        shingles, bounds = shingle_sets(batch["text"])
+        there = np.diff(bounds) > 0
+        sketch = {"set_hash": [xxh3_128_digest(shingles[a:b]) for a, b in pairwise(bounds)],
+                  "keys": band_keys(shingles, bounds), "parity": parities(shingles, bounds)}
+        yield pd.DataFrame({"n_shingles": np.diff(bounds), "doc_id": batch["doc_id"].astype("Int64").to_numpy(dtype=object, na_value=None)} | {
+            name: [value if some else None for value, some in zip(values, there, strict=True)] for name, values in sketch.items()})
 
 
 def _compared(percent: int):
@@ -105,10 +117,10 @@ def _compared(percent: int):
 
 
 def _with_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for at in range(0, len(batch), 500):
-            part = batch.iloc[at:at + 500]
-            yield pd.DataFrame({"node": part["doc_id"], "routes": part["routes"], "shingles": [shingle_set(t).tobytes() for t in part["text"]]})
+    for batch in _slices(batches):
+        shingles, bounds = shingle_sets(batch["text"])
+        yield pd.DataFrame({"node": batch["doc_id"].to_numpy(), "routes": batch["routes"].to_numpy(),
+                            "shingles": [shingles[a:b].tobytes() for a, b in pairwise(bounds)]})
 
 
 def confirmed_links(documents: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
@@ -153,10 +165,9 @@ def near_copy_groups(documents: DataFrame, percent: int = 75) -> DataFrame:
     documents = documents.select("doc_id", "text")
     sketches = stored(documents.mapInPandas(_sketched, "n_shingles long, set_hash binary, keys array<long>, parity array<long>, doc_id long"), "sketches")
     named = sketches.where("doc_id is not null and set_hash is not null")
-    classes = stored(named.groupBy("set_hash").agg(F.min("doc_id").alias("node")), "equal-sets")
-    singles = named.join(classes.select(F.col("node").alias("doc_id"), "set_hash"), ["doc_id", "set_hash"], "left_semi") \
-        .dropDuplicates(["doc_id", "set_hash"])  # before there is a row for each band
-    members = singles.select(F.col("doc_id").alias("node"), "n_shingles", F.posexplode("keys").alias("band", "key"))
+    classes = stored(named.groupBy("set_hash").agg(  # equal sets have equal sizes and keys
+        F.min("doc_id").alias("node"), F.first("n_shingles").alias("n_shingles"), F.first("keys").alias("keys")), "equal-sets")
+    members = classes.select("node", "n_shingles", F.posexplode("keys").alias("band", "key"))
     shared = stored(members.groupBy("band", "key").agg(F.count("*").alias("n"), F.min("node").alias("centre")).where("n > 1"), "shared-keys")
     buckets = stored(members.join(shared, ["band", "key"]), "buckets")
     links = stored(confirmed_links(documents, buckets.where("node <> centre").select("node", "centre").distinct(), percent), "confirmed")
@@ -170,7 +181,7 @@ def near_copy_groups(documents: DataFrame, percent: int = 75) -> DataFrame:
         if not more.isEmpty():
             links = links.union(more)
             groups = components(links)
-    of_sets = classes.join(groups, "node", "left").select("set_hash", F.coalesce("component", "node").alias("component"))
+    of_sets = classes.select("node", "set_hash").join(groups, "node", "left").select("set_hash", F.coalesce("component", "node").alias("component"))
     found = sketches.select("doc_id", "n_shingles", "set_hash").join(of_sets, "set_hash", "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
     return found.select("doc_id", "n_shingles", component.alias("component_id")) \

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from itertools import chain
+
 import numpy as np
 from xxhash import xxh3_64_intdigest
 
@@ -43,12 +46,21 @@ def sequence_hashes(hashes: np.ndarray, size: int, factor: np.uint64 = _FACTOR)
     return mixed(whole[:len(hashes) - size + 1])
 
 
-def shingle_set(text: str | None, size: int = 5) -> np.ndarray:
-    """Sorted distinct hashes of every ``size`` words in a row, A-Z in lower case.
+def shingle_sets(texts: Sequence[str | None], size: int = 5) -> tuple[np.ndarray, np.ndarray]:
+    """For each text, the distinct hashes of every ``size`` words in a row, A-Z in lower case.
 
-    A text of fewer words has the whole sequence as its one shingle; a text without words has none.
+    Returns the sets one after another, each in ascending order, and their
+    bounds: set ``i`` lies from ``bounds[i]`` to ``bounds[i + 1]``. A text of
+    fewer words has the whole sequence as its one shingle; a text without words has none.
     """
-    hashes = word_hashes((text or "").encode().lower().split())
-    if not len(hashes):
-        return hashes
-    return np.unique(sequence_hashes(hashes, min(size, len(hashes))))
+    words = [(text or "").encode().lower().split() for text in texts]
+    hashes = word_hashes(list(chain.from_iterable(words)))
+    windows = sequence_hashes(hashes, size)  # those across two texts are left out below
+    parts, at = [], 0
+    for n in map(len, words):
+        parts.append(np.sort(windows[at:at + n - size + 1]) if n >= size else sequence_hashes(hashes[at:at + n], n) if n else hashes[:0])
+        at += n
+    values, ends = np.concatenate([hashes[:0], *parts]), np.cumsum([0, *map(len, parts)])
+    distinct = np.diff(values, prepend=np.uint64(0)) != 0
+    distinct[ends[:-1][np.diff(ends) > 0]] = True
+    return values[distinct], np.concatenate([[0], np.cumsum(distinct)])[ends]

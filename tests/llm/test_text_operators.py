@@ -157,9 +157,11 @@ def test_near_copies_reach_through_a_later_hub(spark):
 def test_parities_never_differ_more_than_their_sets():
     words = [f"w{i}" for i in range(3000)]
     for changed in (0, 1, 7, 300):
-        a, b = (near_copies.shingle_set(" ".join(w)) for w in (words, ["new"] * changed + words[changed:]))
-        differing = sum(int(x).bit_count() for x in (near_copies.parity(a) ^ near_copies.parity(b)).view("uint64"))
-        assert differing <= len(set(a.tolist()) ^ set(b.tolist())) and (differing > 0) == (changed > 0)
+        shingles, bounds = near_copies.shingle_sets([" ".join(words), None, " ".join(["new"] * changed + words[changed:])])
+        a, none, b = near_copies.parities(shingles, bounds)
+        differing = sum(int(x).bit_count() for x in (a ^ b).view("uint64"))
+        different = set(shingles[:bounds[1]].tolist()) ^ set(shingles[bounds[2]:].tolist())
+        assert differing <= len(different) and (differing > 0) == (changed > 0) and not none.any()
 
 
 def test_toxicity(spark, nothing):
