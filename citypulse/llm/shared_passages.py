@@ -81,12 +81,13 @@ def repeated_passages(documents: DataFrame, window: int = 35) -> DataFrame:
 
     sketches = texts.mapInPandas(anchored, "text_key binary, n_words long, anchors array<long>").where(F.col("n_words") >= window)
     classes = stored(sketches.groupBy("text_key").agg(
-        F.count("*").alias("copies"), F.first("n_words").alias("n_words"), F.first("anchors").alias("anchors")), "equal-texts")
+        F.count("*").alias("copies"), F.first("n_words").alias("n_words"), F.first("anchors").alias("anchors"))
+        .withColumn("text_number", F.monotonically_increasing_id()), "equal-texts")
     shared = stored(classes.select(F.explode("anchors").alias("anchor")).groupBy("anchor").count().where("count > 1").select("anchor"), "shared-anchors")
-    suspects = classes.select("text_key", "copies", F.explode(F.array_distinct("anchors")).alias("anchor")).join(shared, "anchor") \
-        .groupBy("text_key").agg(F.first("copies").alias("copies"), F.collect_list("anchor").alias("anchors"))
-    numbered = texts.dropDuplicates(["text_key"]).join(suspects, "text_key").withColumn("text_number", F.monotonically_increasing_id())
-    suspect_texts = stored(numbered, "suspect-texts")
+    suspects = classes.select("text_number", F.explode(F.array_distinct("anchors")).alias("anchor")).join(shared, "anchor") \
+        .groupBy("text_number").agg(F.collect_list("anchor").alias("anchors"))
+    named = classes.select("text_number", "text_key", "copies").join(suspects, "text_number")
+    suspect_texts = stored(texts.dropDuplicates(["text_key"]).join(named, "text_key"), "suspect-texts")
 
     def indexed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in (whole.iloc[at:at + 200] for whole in batches for at in range(0, len(whole), 200)):
