@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -85,15 +86,29 @@ def _slots(plan: list[tuple[int, list[int]]], capacity: int) -> dict[str, np.nda
     return {"first": np.cumsum(runs[:, 3]) - runs[:, 3], "sequence": runs[:, 1], "offset": runs[:, 2]}
 
 
-def token_pieces(documents: DataFrame, vocabulary: str, capacity: int = 1024, end_id: int = 2) -> DataFrame:
+def compressed(ids: np.ndarray) -> bytes:
+    """Ids in the form in which they are shuffled: a byte for their width, two or four bytes, then all of them compressed."""
+    width = 2 if ids.max() < 1 << 16 else 4
+    return bytes([width]) + pa.compress(ids.astype(f"<u{width}").tobytes(), "zstd", asbytes=True)
+
+
+def restored(raw: bytes, length: int) -> bytes:
+    """The ``length`` ids that ``compressed`` was given, as little-endian unsigned 32-bit integers."""
+    ids = pa.decompress(raw[1:], int(length) * raw[0], "zstd", asbytes=True)
+    return np.frombuffer(ids, f"<u{raw[0]}").astype("<u4").tobytes()
+
+
+def token_pieces(documents: DataFrame, vocabulary: str, capacity: int = 1024, end_id: int = 2, compress: bool = False) -> DataFrame:
     """Encode each ``text`` and cut it: (doc_id, piece, start, length, ids).
 
     ``vocabulary`` is a byte-level BPE file. A null text counts as empty and
     holds only ``end_id``. Texts of more than ``capacity`` ids are cut into full
     pieces, of which the first may be shorter. ``ids`` are little-endian
-    unsigned 32-bit integers. Other columns are not looked at; repeated rows
+    unsigned 32-bit integers, or with ``compress`` what ``restored`` reads. Other columns are not looked at; repeated rows
     give repeated pieces.
     """
+    form = compressed if compress else np.ndarray.tobytes
+
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoding = byte_encoding(vocabulary)
         for batch in batches:
@@ -103,7 +118,7 @@ def token_pieces(documents: DataFrame, vocabulary: str, capacity: int = 1024, en
                     ids = np.append(encoding.ids(text or ""), np.uint32(end_id)).astype("<u4")
                     head = len(ids) % capacity or capacity
                     starts = [0, *range(head, len(ids), capacity)]
-                    rows += [(doc_id, k, a, b - a, ids[a:b].tobytes())
+                    rows += [(doc_id, k, a, b - a, form(ids[a:b]))
                              for k, (a, b) in enumerate(zip(starts, [*starts[1:], len(ids)], strict=True))]
                 yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids"]).astype({"doc_id": "Int64"})
 
@@ -132,15 +147,22 @@ def place_pieces(pieces: DataFrame, capacity: int = 1024, order: tuple[str, ...]
 
 
 def packed_sequences(documents: DataFrame, vocabulary: str, capacity: int = 1024, end_id: int = 2) -> DataFrame:
-    """The training sequences themselves: (sequence_id, length, ids, doc_ids), one row for each.
+    """The training sequences themselves: (sequence_id, length, ids, pieces), one row for each.
 
     ``ids`` holds the sequence's token ids as little-endian unsigned 32-bit
-    integers, ``doc_ids`` the document of each piece in order. The ids are
-    written once and joined to their places.
+    integers. ``pieces`` tells in order what they come from: (offset, length,
+    doc_id, piece, start), as in ``place_pieces``. The ids are written once and
+    joined to their places, compressed until their sequence is put together.
     """
-    pieces = stored(token_pieces(documents, vocabulary, capacity, end_id).withColumn("_key", F.expr("uuid()")), "token-pieces")
+    @F.pandas_udf("binary")
+    def joined(ids: pd.Series, lengths: pd.Series) -> pd.Series:
+        return pd.Series([b"".join(map(restored, *parts)) for parts in zip(ids, lengths, strict=True)])
+
+    key = F.monotonically_increasing_id()
+    pieces = stored(token_pieces(documents, vocabulary, capacity, end_id, compress=True).withColumn("_key", key), "token-pieces")
     placed = place_pieces(pieces.drop("ids"), capacity, ("doc_id", "piece", "_key"))
+    part = F.struct("offset", "length", "doc_id", "piece", "start", "ids")
     parts = placed.join(pieces.select("_key", "ids"), "_key").groupBy("sequence_id").agg(
-        F.sum("length").alias("length"), F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts"))
-    return parts.select("sequence_id", "length", F.expr("aggregate(parts.ids, X'', (a, b) -> a || b)").alias("ids"),
-                        F.col("parts.doc_id").alias("doc_ids"))
+        F.sum("length").alias("length"), F.array_sort(F.collect_list(part)).alias("parts"))
+    return parts.select("sequence_id", "length", joined("parts.ids", "parts.length").alias("ids"),
+                        F.transform("parts", lambda p: p.dropFields("ids")).alias("pieces"))

@@ -36,11 +36,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The place of every document's tokens in training sequences of at most 1024: one row per piece of a document.
-
-    ``packing.packed_sequences`` writes the sequences themselves in the same way.
-    """
-    return packing.place_pieces(packing.token_pieces(docs, vocabulary_path(BYTE_VOCABULARY)).drop("ids"))
+    """Training sequences of at most 1024 token ids that hold every document, each with the pieces it is made of."""
+    return packing.packed_sequences(docs, vocabulary_path(BYTE_VOCABULARY))
 
 
 STAGES = [

@@ -76,6 +76,11 @@ def test_packing_plan_uses_every_piece_once():
         assert used == counts
 
 
+def test_compressed_ids_are_restored():
+    for ids in ([2], [0, 65535, 7], [65536, 1, 2**32 - 1], list(range(1024))):
+        assert np.frombuffer(packing.restored(packing.compressed(np.array(ids, "<u4")), len(ids)), "<u4").tolist() == ids
+
+
 def test_token_files(docs, nothing, spark, scratch):
     name = vocabulary_path("word_bpe_49k.json")
     token_files.write_token_files(docs, f"{scratch}/tokens", name, segment_tokens=700)
