@@ -6,7 +6,9 @@ Vocabulary files are looked up in the folder that TOKENIZER_DIR names.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from hashlib import sha256
+from zlib import crc32
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -39,11 +41,19 @@ def _words_and_checksum(texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame({"n_words": [len(w) for w in words], "sha256": [sha256(b" ".join(w)).hexdigest() for w in words]})
 
 
+def _pieces_in_sequences(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """A row for each piece of the packed sequences, with the CRC-32 checksum of the ids at its place."""
+    columns = ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
+    for batch in batches:
+        rows = [(p["doc_id"], p["piece"], p["start"], p["length"], crc32(ids[4 * p["offset"]:4 * (p["offset"] + p["length"])]), sequence, p["offset"])
+                for sequence, ids, pieces in batch[["sequence_id", "ids", "pieces"]].itertuples(index=False) for p in pieces]
+        yield pd.DataFrame(rows, columns=columns).astype({"doc_id": "Int64"})
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents packed into sequences of at most 1024 tokens: one row per piece, with a checksum of its ids."""
-    pieces = packing.token_pieces(read_table(spark, data_dir, "documents"), vocabulary_path(BYTE_VOCABULARY))
-    placed = packing.place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
-    return placed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+    """All documents packed into sequences of at most 1024 tokens: one row per piece, with a checksum of its ids in the sequence."""
+    packed = packing.packed_sequences(read_table(spark, data_dir, "documents"), vocabulary_path(BYTE_VOCABULARY))
+    return packed.mapInPandas(_pieces_in_sequences, "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long")
 
 
 def token_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:
