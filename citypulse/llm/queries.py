@@ -69,12 +69,15 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents shuffled reproducibly into 16 shards whose row counts differ by one at most."""
+    """All documents shuffled reproducibly into 16 shards whose row counts differ by one at most, written and read back."""
     text = F.coalesce("text", F.lit(""))
-    rows = read_table(spark, data_dir, "documents").select(
-        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
-    return sharding.shard_rows(rows, ["doc_id", "text_crc32", "size"], shards=16).select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+    size, checksum = (F.octet_length(text) + 1).cast("long"), F.crc32(text)
+    documents = read_table(spark, data_dir, "documents").withColumns({"_crc32": checksum, "_size": size})
+    sharded = sharding.shard_rows(documents, ["doc_id", "_crc32", "_size"], shards=16).drop("_crc32", "_size")
+    path = new_run_dir(spark, "shards")
+    sharding.write_shards(sharded, path)
+    return spark.read.schema(sharded.schema).parquet(path).select(
+        "doc_id", size.alias("size"), checksum.alias("text_crc32"), F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
