@@ -98,7 +98,7 @@ def repeated_passages_of_documents(spark: SparkSession, data_dir: str) -> DataFr
     """How many words of every document also stand elsewhere in windows of 35 words, and a checksum of the other words."""
     checked = F.pandas_udf(_words_and_checksum, "n_words long, sha256 string")
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    passages = shared_passages.repeated_passages(documents).select("text_key", "n_removed", F.sha2("kept_text", 256).alias("changed_sha256"))
+    passages = shared_passages.repeated_passages(documents).select("text_key", "n_removed", checked("kept_text")["sha256"].alias("changed_sha256"))
     whole = documents.select("doc_id", F.unhex(F.md5("text")).alias("text_key"), checked("text").alias("whole")) \
         .select("doc_id", "text_key", "whole.n_words", F.col("whole.sha256").alias("whole_sha256"))
     return whole.join(passages, "text_key", "left").select(

@@ -16,6 +16,7 @@ and take part once as a reference for the others.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,6 +31,7 @@ from citypulse.llm.tables import stored
 ANCHOR_WORDS = 6
 #: Factor of the second hash, whose upper 31 bits make a window's key 95 bits long.
 _SECOND = np.uint64(0xD6E8FEB86659FD93)
+_WORD = re.compile(rb"\S+")
 
 
 def window_anchors(hashes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
@@ -57,12 +59,31 @@ def _factors(starts: list[int], references: list[int], window: int) -> list[tupl
     return factors
 
 
+def with_words(text: str, kept: np.ndarray) -> str:
+    """``text`` with only the words that are ``kept``, and with their white space as it was.
+
+    Where words are cut out, the white space before or behind them stays: the one with more line breaks, else the
+    one behind. A text that keeps no word becomes empty.
+    """
+    if not kept.any():
+        return ""
+    raw = text.encode()
+    spans = [(0, 0), *(word.span() for word in _WORD.finditer(raw)), (len(raw), len(raw))]
+    parts, at = [], 0
+    for first, end in np.flatnonzero(np.diff(kept, prepend=True, append=True)).reshape(-1, 2):
+        before, behind = spans[first][1], spans[end + 1][0]
+        spaces = raw[spans[end][1]:behind], raw[before:spans[first + 1][0]]
+        parts += [raw[at:before], max(spaces, key=lambda space: space.count(b"\n"))]
+        at = behind
+    return b"".join([*parts, raw[at:]]).decode()
+
+
 def repeated_passages(documents: DataFrame, window: int = 35) -> DataFrame:
     """Texts with repeated passages: (text_key, n_removed, kept_text, factors), one row for each different text.
 
     ``text_key`` is the MD5 checksum of the text. A word is removed if a window
     of ``window`` words around it also starts anywhere else, in the same text or
-    another. ``kept_text`` joins the other words by single spaces. ``factors``
+    another. ``kept_text`` is the text without them (see ``with_words``). ``factors``
     names the removed passages by first word, number of words and the first text,
     in the order of this run, that holds them (for that text, itself); it is
     null for texts that occur more than once. Texts that keep all words are not in the result.
@@ -118,7 +139,7 @@ def repeated_passages(documents: DataFrame, window: int = 35) -> DataFrame:
                 kept = np.ones(len(words), dtype=bool)
                 for start, n, _ in factors:
                     kept[start:start + n] = False
-                rows.append((key, int((~kept).sum()), b" ".join(words[i] for i in np.flatnonzero(kept)).decode(), factors))
+                rows.append((key, int((~kept).sum()), with_words(text, kept), factors))
             yield pd.DataFrame(rows, columns=["text_key", "n_removed", "kept_text", "factors"])
 
     factors = "array<struct<start: int, n_words: int, reference: long>>"

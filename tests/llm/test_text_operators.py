@@ -135,6 +135,13 @@ def test_repeated_passages(docs, nothing):
     assert found > 1000 and shared_passages.without_repeated_passages(nothing).count() == 0
 
 
+def test_cut_passages_leave_other_white_space():
+    text = "Title\n\n  one two\n\n    three é\tfour  five\n"
+    for cut, rest in (([1, 2], "Title\n\n    three é\tfour  five\n"), ([0], "\n\n  one two\n\n    three é\tfour  five\n"), ([4], "Title\n\n  one two\n\n    three\tfour  five\n"),
+                      ([3, 6], "Title\n\n  one two\n\n    é\tfour\n"), ([], text), (range(7), "")):
+        assert shared_passages.with_words(text, ~np.isin(np.arange(7), list(cut))) == rest
+
+
 def test_near_copies(docs, nothing):
     sets = {}
     for i, text in enumerate(made_up_texts()):
