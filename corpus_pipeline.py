@@ -24,9 +24,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies, the one with the least doc_id."""
-    copies = near_copies.near_copy_groups(docs).where("not kept").select("doc_id")
-    return docs.join(stored(copies, "near-copies"), "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each group of near copies, the one with the least doc_id; rows may lack one or share it."""
+    numbered = stored(docs.withColumn("_number", F.monotonically_increasing_id()), "numbered-documents")
+    groups = near_copies.near_copy_groups(numbered.select(F.col("_number").alias("doc_id"), "text"))
+    members = stored(groups.select(F.col("doc_id").alias("_number"), "component_id").join(numbered.select("_number", "doc_id"), "_number"), "group-members")
+    least = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_number"))
+    kept = members.groupBy("component_id").agg(F.count("*").alias("n"), least["_number"].alias("kept")).where("n > 1")
+    copies = members.join(kept, "component_id").where("_number <> kept").select("_number")
+    return numbered.join(stored(copies, "near-copies"), "_number", "left_anti").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -22,3 +22,11 @@ def test_packed_sequences_hold_every_document(spark):
     for doc_id, text in texts.items():
         ids = [i for _, part in sorted(found[doc_id].items()) for i in part]
         assert ids == [*encoding.encode(text or "", add_special_tokens=False).ids, 2]
+
+
+def test_one_row_of_each_group_of_near_copies_stays(spark):
+    one, two, three = (" ".join(f"{name}{i}" for i in range(50)) for name in "abc")
+    rows = [(None, one), (None, one), (7, two), (7, two), (9, three), (None, three), (8, three + " more"), (None, None), (None, "alone")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = corpus_pipeline.drop_near_copies(spark, docs, "").collect()
+    assert collections.Counter(map(tuple, left)) == collections.Counter([(None, one), (7, two), (8, three + " more"), (None, None), (None, "alone")])
