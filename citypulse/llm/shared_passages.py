@@ -1,10 +1,11 @@
 """Remove passages that also stand elsewhere in the corpus.
 
-Each text is parsed against all others in the manner of relative Lempel-Ziv
-compression: it is cut into factors, greedily, each the longest stretch that a
-reference text holds too. The reference index is spread over the cluster by
-the hash of every window of ``window`` words, so a factor shorter than a window
-can't occur and the windows across two factors are looked up like all others.
+Windows of ``window`` words are matched exactly, by a 95-bit hash: every window
+that starts in more than one place is repeated, and its words are removed. The
+hashes are spread over the cluster, so no text has to be compared with another
+one. Neighbouring repeated windows that name the same reference text are then
+merged into factors, which only describe what is removed. A factor need not be
+the longest match with its reference.
 
 Only a small part of the windows has to be indexed. In every window the word
 group with the least hash is its anchor; equal windows have equal anchors. A
@@ -49,7 +50,7 @@ def _with_key(documents: DataFrame) -> DataFrame:
 
 
 def _factors(starts: list[int], references: list[int], window: int) -> list[tuple[int, int, int]]:
-    """Greedy factors (start, words, reference) from the repeated windows in order, each with a text that holds it too."""
+    """Repeated windows in order, merged into factors (start, words, reference) while they follow each other and name the same text."""
     factors: list[tuple[int, int, int]] = []
     for start, reference in zip(starts, references, strict=True):
         if factors and factors[-1][2] == reference and factors[-1][0] + factors[-1][1] - window + 1 == start:
