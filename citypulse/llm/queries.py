@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from citypulse.llm import (
     inner_products,
+    mixing,
     near_copies,
     packing,
     segmentations,
@@ -120,3 +121,13 @@ def document_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three best segmentations of every document into SentencePiece pieces, with a checksum of the ids."""
     found = segmentations.best_segmentations(read_table(spark, data_dir, "documents"), vocabulary_path(PIECE_MODEL))
     return found.select("doc_id", "rank", "score", F.expr("octet_length(ids) div 4").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"), "restored")
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document gives to a mixture of all sources by weights 5, 2 and 1, of one and a half times their words."""
+    documents = read_table(spark, data_dir, "documents")
+    mixture = mixing.mix_sources(documents)
+    taken = mixture.documents.groupBy("doc_id").agg(F.sum(mixing.n_words("text")).alias("taken"))
+    sized = documents.select("doc_id", "source", mixing.n_words("text").alias("size"))
+    return sized.join(taken, "doc_id", "left").join(F.broadcast(mixture.sources), sized["source"].eqNullSafe(mixture.sources["source"])) \
+        .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
