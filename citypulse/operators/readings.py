@@ -113,6 +113,16 @@ def sigma_filter(readings: DataFrame, stats: DataFrame, k: float = 2.0) -> DataF
     return kept.select(*readings.columns)
 
 
+def outlier_readings(readings: DataFrame, stats: DataFrame, k: float = 2.0) -> DataFrame:
+    """Readings at least ``k`` stored standard deviations away from the stored mean, with both statistics.
+
+    The opposite of ``sigma_filter``, but for measures without a positive standard deviation: neither returns them.
+    """
+    joined = readings.join(_stats_lookup(stats), "measure")
+    return joined.where(F.abs(F.col("value") - F.col("_mean")) >= F.lit(k) * F.col("_stddev")) \
+        .select(*readings.columns, F.col("_mean").alias("mean"), F.col("_stddev").alias("stddev"))
+
+
 def outlier_report(readings: DataFrame, stats: DataFrame, k: float = 2.0) -> DataFrame:
     """Per measure: readings, how many the stored statistics keep and drop."""
     joined = readings.join(_stats_lookup(stats), "measure", "left")
@@ -129,10 +139,10 @@ def unparsed_values_report(field_texts: DataFrame, rules_df: DataFrame) -> DataF
     """Per numeric rule (tag, field): values present as text, and how many give no reading.
 
     ``field_texts`` has one row per present numeric field: ``tags`` and ``_f``
-    (``struct<field, text>``). Every numeric rule gets a row, zeros included.
+    (``struct<field, text>``); fields without text are absent. Every numeric rule gets a row, zeros included.
     """
     value = field_value(F.col("_f.field"), F.col("_f.text"))
-    counts = field_texts.groupBy(F.col("tags"), F.col("_f.field").alias("field")).agg(
+    counts = field_texts.where(F.col("_f.text").isNotNull()).groupBy(F.col("tags"), F.col("_f.field").alias("field")).agg(
         F.count(F.lit(1)).alias("present"), F.count(F.when(value.isNull(), F.lit(1))).alias("unparsed"))
     pairs = (rules_df.where(F.col("numeric") & F.col("field").isNotNull())
              .select("tag", "field").distinct())

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citypulse.functions.mapstyle import (DEFAULT_HIGH, DEFAULT_LOW, DEFAULT_SUFFIX, capitalized,
@@ -43,16 +43,19 @@ def stored_stats(stats: DataFrame, measure: str | None = None) -> DataFrame:
     return _eq_filters(stats, measure=measure).select("measure", "mean", "stddev")
 
 
-def valid_points(means: DataFrame, low: float = DEFAULT_LOW, high: float = DEFAULT_HIGH) -> DataFrame:
-    """Means that can be drawn: latitude present, longitude not reading as 0, low < value < high."""
+def has_position() -> Column:
+    """Whether latitude is present and longitude does not read as 0, which stands for a missing one."""
     lon_zero = F.coalesce(F.col("longitude").try_cast("double") == F.lit(0.0), F.lit(False))
-    keep = (F.col("latitude").isNotNull() & (F.col("latitude") != F.lit("")) & F.col("longitude").isNotNull()
-            & ~lon_zero & (F.col("value") > F.lit(low)) & (F.col("value") < F.lit(high)))
-    return means.where(keep)
+    return F.col("latitude").isNotNull() & (F.col("latitude") != F.lit("")) & F.col("longitude").isNotNull() & ~lon_zero
+
+
+def valid_points(means: DataFrame, low: float | Column = DEFAULT_LOW, high: float | Column = DEFAULT_HIGH) -> DataFrame:
+    """Means that can be drawn: latitude present, longitude not reading as 0, low < value < high."""
+    return means.where(has_position() & (F.col("value") > F.lit(low)) & (F.col("value") < F.lit(high)))
 
 
-def map_features(means: DataFrame, stats: DataFrame, low: float = DEFAULT_LOW, high: float = DEFAULT_HIGH,
-                 suffix: str = DEFAULT_SUFFIX) -> DataFrame:
+def map_features(means: DataFrame, stats: DataFrame, low: float | Column = DEFAULT_LOW, high: float | Column = DEFAULT_HIGH,
+                 suffix: str | Column = DEFAULT_SUFFIX) -> DataFrame:
     """Drawable means coloured by their spread and rendered as GeoJSON point features."""
     spread = stats.where(F.col("stddev") > 0).select("measure", F.col("stddev").alias("_sd"))
     pts = valid_points(means, low, high).join(spread, "measure")
@@ -67,7 +70,16 @@ def map_features(means: DataFrame, stats: DataFrame, low: float = DEFAULT_LOW, h
 
 def map_request(means: DataFrame, stats: DataFrame, measure: str | None = None, bucket=None) -> DataFrame:
     """One GeoJSON FeatureCollection per (measure, bucket) of the stored means."""
-    feats = map_features(measure_map(means, measure, bucket), stats)
+    return _collections(map_features(measure_map(means, measure, bucket), stats))
+
+
+def map_request_by_measure_bounds(means: DataFrame, stats: DataFrame, display: DataFrame, measure: str | None = None, bucket=None) -> DataFrame:
+    """map_request with each measure's own display bounds and unit from ``display``; measures without any aren't drawn."""
+    bounded = measure_map(means, measure, bucket).join(display.select("measure", "low", "high", "unit"), "measure")
+    return _collections(map_features(bounded, stats, F.col("low"), F.col("high"), F.col("unit")))
+
+
+def _collections(feats: DataFrame) -> DataFrame:
     grouped = feats.groupBy("measure", "bucket").agg(F.count(F.lit(1)).alias("points"),
                                                      F.collect_list("feature").alias("_f"))
     collection = F.concat(F.lit('{"type":"FeatureCollection","features":['), F.array_join("_f", ","), F.lit("]}"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from citypulse.functions.rules import RuleSet
 from citypulse.functions.timeslots import DEFAULT_WIDTH_MINUTES
-from citypulse.operators import kmeans, results
+from citypulse.operators import fleet, kmeans, results, series
 from citypulse.operators.changes import drop_unchanged as _drop_unchanged
 from citypulse.operators.ingest import (extract_fields as _extract_fields, normalize_records as _normalize,
                                         parking_state as _parking_state, route_by_type as _route,
@@ -29,7 +29,7 @@ from citypulse.operators.readings import (add_time_bucket, archive_readings, fla
 from citypulse.operators.stats import (measure_mean as _measure_mean, measure_stats as _measure_stats,
                                        measure_stddev as _measure_stddev, reference_stats as _reference_stats)
 from citypulse.plans import jobs
-from citypulse.session import new_run_dir, spread, use_utc
+from citypulse.session import new_run_dir, spread, stored, use_utc
 from citypulse.sources import archive, feed
 from citypulse.sources.stores import MeansStore, ProfileTables, StatsStore, column_upsert as _column_upsert
 from citypulse.sources.tables import read_table
@@ -54,6 +54,12 @@ def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive_readings(_lines(spark, data_dir), rules)
 
 
+def _record_columns(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
+    use_utc(spark)
+    rules, _ = _rules(spark, data_dir)
+    return archive.record_columns(_lines(spark, data_dir), rules, fields)
+
+
 def _polls(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     return read_table(spark, data_dir, "feed_polls")
@@ -127,6 +133,34 @@ def unparsed_values_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return _unparsed_values_report(texts, rules_df)
 
 
+def parking_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fleet.parking_occupancy(_record_columns(spark, data_dir, "parking"))
+
+
+def fleet_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fleet.fleet_status(_record_columns(spark, data_dir, fleet.BATTERY_FIELD))
+
+
+def position_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fleet.position_drift(_record_columns(spark, data_dir))
+
+
+def series_gaps_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series.series_gaps(stored(_bucket_means(_readings(spark, data_dir)), "bucket-means"))
+
+
+def calibration_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series.calibration_report(_bucket_means(_readings(spark, data_dir)))
+
+
+def area_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series.area_means(_cleaned_means(spark, data_dir))
+
+
+def means_store_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series.means_audit(read_table(spark, data_dir, "means_store"), _cleaned_means(spark, data_dir))
+
+
 def measure_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     return _measure_mean(_readings(spark, data_dir))
 
@@ -231,6 +265,10 @@ def snapshot_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.snapshot_rejects(_polls(spark, data_dir))
 
 
+def feed_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.feed_health(_polls(spark, data_dir))
+
+
 def route_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     rules, _ = _rules(spark, data_dir)
     known, _unknown = _route(_markers(spark, data_dir), rules)
@@ -349,5 +387,10 @@ def map_request(spark: SparkSession, data_dir: str) -> DataFrame:
     return results.map_request(read_table(spark, data_dir, "means_store"), read_table(spark, data_dir, "stats_store"))
 
 
+def map_request_by_measure_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    means, stats, display = (read_table(spark, data_dir, name) for name in ("means_store", "stats_store", "measure_display"))
+    return results.map_request_by_measure_bounds(means, stats, display)
+
+
 def sensor_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return results.sensor_series(read_table(spark, data_dir, "means_store"))

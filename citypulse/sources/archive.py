@@ -33,6 +33,14 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 ARCHIVE_READ_SCHEMA = "value STRING"
 
 
+RECORD_COLUMNS = ("request_time", *RECORD_KEYS, "fields", "extra")
+COMPACTED = ("request_time timestamp, title string, tags string, latitude string, longitude string, fields map<string,string>,"
+             " extra map<string,string>, file string, line string, reason string, quarantined boolean, day date")
+
+# The rest of a JSON text up to its next number outside of strings, and that number.
+BARE_NUMBER = r'\G((?:[^"\-0-9]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+\-]*+)'
+
+
 def parse_once(*exprs: Column) -> list[Column]:
     """Evaluate expensive parse expressions exactly once per row.
 
@@ -54,15 +62,14 @@ def is_one_object(text: Column) -> Column:
     return one_brace | F.coalesce(F.size(around) == 2, F.lit(False))
 
 
-def doc_schema(rules: RuleSet, numeric_fields: bool = True) -> T.StructType:
-    """Declared struct of the keys the jobs read; typed keys are variants."""
-    fields = [T.StructField("title", T.StringType()), T.StructField("tags", T.VariantType()),
+def doc_schema(rules: RuleSet, numeric_fields: bool = True, fields: tuple[str, ...] = ()) -> T.StructType:
+    """Declared struct of the keys the jobs read, ``fields`` among them; typed keys are variants."""
+    keys = [T.StructField("title", T.StringType()), T.StructField("tags", T.VariantType()),
               T.StructField("latitude", T.StringType()), T.StructField("longitude", T.StringType()),
               T.StructField(TIME_KEY, T.VariantType())]
-    if numeric_fields:
-        names = sorted({f for _, f in rules.numeric_pairs()} - set(RECORD_KEYS) - {TIME_KEY})
-        fields += [T.StructField(n, T.VariantType()) for n in names]
-    return T.StructType(fields + [T.StructField(CORRUPT, T.StringType())])
+    names = set(fields) | ({f for _, f in rules.numeric_pairs()} if numeric_fields else set())
+    keys += [T.StructField(n, T.VariantType()) for n in sorted(names - set(RECORD_KEYS) - {TIME_KEY})]
+    return T.StructType(keys + [T.StructField(CORRUPT, T.StringType())])
 
 
 def is_json_string(v: Column) -> Column:
@@ -70,7 +77,7 @@ def is_json_string(v: Column) -> Column:
 
 
 def parse_lines(lines: DataFrame, rules: RuleSet, numeric_fields: bool = True,
-                line_col: str = "line") -> DataFrame:
+                line_col: str = "line", fields: tuple[str, ...] = ()) -> DataFrame:
     """Add ``_j`` (the parsed struct), ``reason`` and ``request_time``.
 
     ``reason`` is null for a usable record, else the first failing check:
@@ -80,7 +87,7 @@ def parse_lines(lines: DataFrame, rules: RuleSet, numeric_fields: bool = True,
     """
     line = F.col(line_col)
     opts = dict(STRICT_JSON, columnNameOfCorruptRecord=CORRUPT)
-    doc = F.from_json(line, doc_schema(rules, numeric_fields), opts)
+    doc = F.from_json(line, doc_schema(rules, numeric_fields, fields), opts)
     parsed = lines.select("*", *parse_once(doc.alias("_j")))
     j = F.col("_j")
     time_text = F.when(is_json_string(j[TIME_KEY]), j[TIME_KEY].cast("string"))
@@ -126,14 +133,42 @@ def archive_field_texts(lines: DataFrame, rules: RuleSet, keep: tuple[str, ...]
     return parsed.select(*keep, *_record_columns(), texts.alias("_texts"), "reason")
 
 
-def archive_records(lines: DataFrame, rules: RuleSet, keep: tuple[str, ...] = ("year", "month")) -> DataFrame:
+def record_columns(lines: DataFrame, rules: RuleSet, fields: tuple[str, ...] = ()) -> DataFrame:
+    """Usable records without maps: ``request_time, title, tags, latitude, longitude`` and a text column for each of ``fields``.
+
+    Only these keys are parsed. A field is null where the line lacks it or the record's type has no rule for it.
+    """
+    parsed = parse_lines(lines, rules, numeric_fields=False, fields=fields).where(F.col("reason").isNull())
+    texts = [F.when(F.col("_j")["tags"].cast("string").isin(*[t for t in rules.tags if name in rules.fields_of(t)]),
+                    F.col("_j")[name].cast("string")).alias(name) for name in fields]
+    return parsed.select(*_record_columns(), *texts)
+
+
+def _text_map(line: Column) -> Column:
+    """All keys of a JSON object with their values as text, numbers as they are written.
+
+    The JSON reader prints numbers anew (``2.50`` becomes ``2.5``), so a line that holds any is
+    read once more with its numbers in quotes; objects and lists keep their first reading.
+    """
+    plain = F.from_json(line, "map<string,string>", STRICT_JSON)
+    quoted = F.from_json(F.regexp_replace(line, BARE_NUMBER, '$1"$2"'), "map<string,string>", STRICT_JSON)
+    as_written = F.transform_values(plain, lambda k, v: F.when(v.rlike(r"^[\[{]"), v).otherwise(quoted[k]))
+    return F.when(line.rlike(r'"\s*:\s*-?[0-9]'), as_written).otherwise(plain)
+
+
+def archive_records(lines: DataFrame, rules: RuleSet, keep: tuple[str, ...] = ("year", "month"), with_rejects: bool = False) -> DataFrame:
     """archive_scan: one typed record per usable archive line, repeats kept.
 
     ``fields`` holds the keys named as a field by a rule of the record's exact
-    tag, ``extra`` every other key except ``requesttime``, all as text.
+    tag, ``extra`` every other key except ``requesttime``, all as text. With
+    ``with_rejects`` unusable lines give rows too, with their ``reason`` and without a record.
     """
-    parsed = parse_lines(lines, rules, numeric_fields=False).where(F.col("reason").isNull())
-    text_map = F.from_json(F.col("line"), "map<string,string>", STRICT_JSON)
+    parsed = parse_lines(lines, rules, numeric_fields=False)
+    if with_rejects:
+        keep = (*keep, "reason")
+    else:
+        parsed = parsed.where(F.col("reason").isNull())
+    text_map = F.when(F.col("reason").isNull(), _text_map(F.col("line")))
     staged = parsed.select(*keep, *_record_columns(), *parse_once(text_map.alias("_m")))
     staged = staged.withColumn("_names", rules.field_names(F.col("tags")))
     fixed = F.array(*[F.lit(k) for k in RECORD_KEYS + (TIME_KEY,)])
@@ -153,6 +188,36 @@ def archive_dedup(lines: DataFrame) -> DataFrame:
     return lines.dropDuplicates(["file", "line", "year", "month"])
 
 
+def compact_archive(lines: DataFrame, rules: RuleSet, path: str) -> None:
+    """Turn the archive's many small files into one record table by poll day, in few large files.
+
+    Rows written twice count once. All lines are parsed once and written in one
+    go: records to ``quarantined=false/day=<poll day>``, so that a late record
+    lies with its own day, and unreadable lines with their reason to
+    ``quarantined=true``. Both together replace what ``path`` held before, so
+    running again on the same archive gives the same table.
+    """
+    records = archive_records(archive_dedup(lines), rules, ("file", "line"), with_rejects=True)
+    bad = F.col("reason").isNotNull()
+    rows = records.select(*RECORD_COLUMNS, F.when(bad, F.col("file")).alias("file"), F.when(bad, F.col("line")).alias("line"), "reason",
+                          bad.alias("quarantined"), F.when(~bad, F.to_date("request_time")).alias("day"))
+    rows.hint("rebalance", "quarantined", "day").write.mode("overwrite").partitionBy("quarantined", "day").parquet(path)
+
+
+def _read_compacted(spark: SparkSession, path: str, quarantined: bool) -> DataFrame:
+    return spark.read.schema(COMPACTED).parquet(path).where(F.col("quarantined") == quarantined)
+
+
+def compacted_records(spark: SparkSession, path: str) -> DataFrame:
+    """The records that ``compact_archive`` wrote; a filter on ``day`` reads only that day's files."""
+    return _read_compacted(spark, path, False).select("day", *RECORD_COLUMNS)
+
+
+def compacted_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """The unreadable lines that ``compact_archive`` set aside, with the first failing check."""
+    return _read_compacted(spark, path, True).select("file", "line", "reason")
+
+
 def record_json(records: DataFrame) -> Column:
     """The archived JSON object of a record: marker keys, extra, fields, requesttime.
 
@@ -183,6 +248,6 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
 
     Returns the archive_lines shape: ``file, line, year, month``.
     """
-    df = spark.read.format("text").schema(ARCHIVE_READ_SCHEMA).option("basePath", path).load(path)
+    df = spark.read.format("text").schema(ARCHIVE_READ_SCHEMA).option("basePath", path).option("lineSep", "\n").load(path)
     return df.select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("line"),
                      F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month"))

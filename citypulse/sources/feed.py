@@ -65,6 +65,25 @@ def snapshot_rejects(polls: DataFrame) -> DataFrame:
     return parse_messages(polls).where(F.col("reason").isNotNull()).select("msg_id", "msg_key", "reason")
 
 
+def feed_health(polls: DataFrame) -> DataFrame:
+    """Per feed and hour of the poll time: messages, repeats, rejects, empty ones and the largest delay in seconds.
+
+    The feed is the message key up to its last ``;``. Messages without a valid
+    poll time form one group per feed, with a null hour. Repeats are counted
+    from one row per distinct message, of which only a digest is shuffled.
+    """
+    feed = F.when(F.col("msg_key").contains(";"), F.regexp_extract("msg_key", "(?s)\\A(.*);", 1)).otherwise(F.col("msg_key"))
+    delay = (F.unix_micros("received_at") - F.unix_micros("request_time")) / 1e6
+    messages = parse_messages(polls).select(
+        "msg_key", F.sha2("value", 256).alias("digest"), feed.alias("feed"), F.date_trunc("hour", "request_time").alias("hour"), delay.alias("delay"),
+        F.col("reason").isNotNull().cast("int").alias("rejected"), F.coalesce(F.size("_markers") == 0, F.lit(False)).cast("int").alias("empty"))
+    distinct = messages.groupBy("feed", "hour", "msg_key", "digest").agg(
+        F.count("*").alias("n"), F.sum("rejected").alias("rejected"), F.sum("empty").alias("empty"), F.max("delay").alias("delay"))
+    return distinct.groupBy("feed", "hour").agg(
+        F.sum("n").alias("messages"), F.sum(F.col("n") - 1).alias("repeated"), F.sum("rejected").alias("rejected"),
+        F.sum("empty").alias("empty"), F.max("delay").alias("max_delay_s"))
+
+
 def read_polls_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """snapshot_stream: poll messages from a Parquet folder as a stream, declared schema.
 

@@ -46,6 +46,13 @@ CENTERS = T.StructType([
     T.StructField("values", T.ArrayType(T.DoubleType())),
 ])
 
+MEASURE_DISPLAY = T.StructType([
+    T.StructField("measure", T.StringType()),
+    T.StructField("low", T.DoubleType()),
+    T.StructField("high", T.DoubleType()),
+    T.StructField("unit", T.StringType()),
+])
+
 SCHEMAS = {
     "feed_polls": FEED_POLLS,
     "archive_lines": ARCHIVE_LINES,
@@ -53,6 +60,7 @@ SCHEMAS = {
     "stats_store": MEASURE_STATS,
     "means_store": MEANS,
     "center_store": CENTERS,
+    "measure_display": MEASURE_DISPLAY,
 }
 
 
