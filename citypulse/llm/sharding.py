@@ -11,10 +11,10 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from citypulse.llm.tables import row_numbers
+from citypulse.llm.tables import free_name, row_numbers
 
 ROUNDS = 6
 
@@ -65,23 +65,29 @@ def shard_rows(df: DataFrame, order: list[str], shards: int = 16, seed: int = 0)
 
     The rows are numbered in the order of the columns ``order``, nulls first,
     which must tell rows apart for the result to be reproducible; rows equal
-    in them may swap places. Shard sizes differ by one row at most. An empty
+    in them may swap places. Only these columns are sorted: whole rows move once,
+    to meet their numbers. Shard sizes differ by one row at most. An empty
     table gives an empty result. Columns named ``shard`` or ``slot`` are replaced.
     """
-    kept = [c for c in df.columns if c not in ("shard", "slot", "_row")]
-    numbered, total = row_numbers(df.select(*kept), order, "shards", "_row")
+    kept = [c for c in df.columns if c not in ("shard", "slot")]
+    key, first, place = (free_name(df, name) for name in ("_key", "_first", "_place"))
+    keyed = df.withColumn(key, F.struct(*order))
+    numbered, total = row_numbers(keyed.select(key), [key], "row-numbers", first)
     permutation = RowPermutation(total, seed)
 
     @F.pandas_udf("long")
     def position(rows: pd.Series) -> pd.Series:
         return pd.Series(permutation.positions(rows.to_numpy()))
 
-    placed = numbered.withColumn("_position", position("_row"))
-    return placed.select(*kept, (F.col("_position") % shards).cast("int").alias("shard"),
-                         F.expr(f"_position div {shards}").alias("slot"))
+    same_key = Window.partitionBy(key).orderBy(key)
+    placed = keyed.join(numbered.groupBy(key).agg(F.min(first).alias(first)), key) \
+        .withColumn(place, position(F.col(first) + F.row_number().over(same_key) - 1))
+    return placed.select(*kept, (F.col(place) % shards).cast("int").alias("shard"), F.expr(f"`{place}` div {shards}").alias("slot"))
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write one folder ``shard=N`` for each shard, its rows in slot order within each file."""
-    (sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
-     .write.partitionBy("shard").parquet(path))
+    """Write one folder ``shard=N`` for each shard, the rows of each file in slot order.
+
+    Every task writes its rows to all shards, so that no row has to move again.
+    """
+    sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citypulse.llm.shingles import sequence_hashes, word_hashes, words_of
-from citypulse.llm.tables import stored
+from citypulse.llm.tables import free_name, leaving_only_the_result, stored
 
 #: Words of an anchor.
 ANCHOR_WORDS = 6
@@ -79,6 +79,7 @@ def with_words(text: str, kept: np.ndarray) -> str:
     return b"".join([*parts, raw[at:]]).decode()
 
 
+@leaving_only_the_result
 def repeated_passages(documents: DataFrame, window: int = 35) -> DataFrame:
     """Texts with repeated passages: (text_key, n_removed, kept_text, factors), one row for each different text.
 
@@ -148,7 +149,7 @@ def repeated_passages(documents: DataFrame, window: int = 35) -> DataFrame:
         removed, f"text_key binary, n_removed long, kept_text string, factors {factors}")
     copies = classes.where("copies > 1").select("text_key", F.col("n_words").alias("n_removed"), F.lit("").alias("kept_text"),
                                                 F.lit(None).cast(factors).alias("factors"))
-    return stored(parts.union(copies), "repeated-passages")
+    return parts.union(copies)
 
 
 def without_repeated_passages(documents: DataFrame, window: int = 35) -> DataFrame:
@@ -157,6 +158,7 @@ def without_repeated_passages(documents: DataFrame, window: int = 35) -> DataFra
     Texts without any stay as they are, null texts too. A text that consists of
     repeated passages becomes empty. Other columns are kept.
     """
-    found = repeated_passages(documents, window).select(F.col("text_key").alias("_text_key"), F.col("kept_text").alias("_kept_text"))
-    joined = documents.join(found, F.unhex(F.md5("text")) == F.col("_text_key"), "left")
-    return joined.withColumn("text", F.coalesce("_kept_text", "text")).select(*documents.columns)
+    key, kept = free_name(documents, "_text_key"), free_name(documents, "_kept_text")
+    found = repeated_passages(documents, window).select(F.col("text_key").alias(key), F.col("kept_text").alias(kept))
+    joined = documents.join(found, F.unhex(F.md5("text")) == F.col(key), "left")
+    return joined.withColumn("text", F.coalesce(kept, "text")).select(*documents.columns)

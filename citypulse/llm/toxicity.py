@@ -214,6 +214,9 @@ def held_out(doc_id="doc_id"):
 
 
 def learn_from_labels(documents: DataFrame, labels: DataFrame) -> Lexicon:
-    """Learn from the documents that ``labels`` (doc_id, toxic) covers, but for those held out."""
-    labels = labels.where(~held_out()).select("doc_id", "toxic")
-    return learn_lexicon(documents.select("doc_id", "text").join(labels, "doc_id"))
+    """Learn from the documents that ``labels`` (doc_id, toxic) covers, but for those held out.
+
+    At most ``TRAINING_DOCUMENTS`` labels are used, so they are few enough to be broadcast and the texts stay where they are.
+    """
+    labels = labels.where(~held_out()).where("toxic is not null").select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS)
+    return learn_lexicon(documents.select("doc_id", "text").join(F.broadcast(labels), "doc_id"))
