@@ -14,24 +14,31 @@ from pyspark.sql import functions as F
 from citypulse.llm import near_copies, packing, shared_passages, toxicity
 from citypulse.llm.encodings import vocabulary_path
 from citypulse.llm.queries import BYTE_VOCABULARY
-from citypulse.llm.tables import read_table, stored
+from citypulse.llm.tables import free_name, leaving_only_the_result, read_table, stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that a lexicon learned from the labelled ones finds more likely toxic than not."""
-    lexicon = toxicity.learn_from_labels(docs, read_table(spark, data_dir, "labels"))
-    return toxicity.score_documents(docs, lexicon, "_toxicity").where("_toxicity < 0.5").select(*docs.columns)
+    lexicon, score = toxicity.learn_from_labels(docs, read_table(spark, data_dir, "labels")), free_name(docs, "_toxicity")
+    return toxicity.score_documents(docs, lexicon, score).where(F.col(score) < 0.5).select(*docs.columns)
+
+
+@leaving_only_the_result
+def _near_copies(texts: DataFrame) -> DataFrame:
+    """Numbers of the rows (row_number, doc_id, text) to drop: all but one of each group of near copies."""
+    groups = near_copies.near_copy_groups(texts.select(F.col("row_number").alias("doc_id"), "text"))
+    members = stored(groups.select(F.col("doc_id").alias("row_number"), "component_id").join(texts.select("row_number", "doc_id"), "row_number"), "group-members")
+    least = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_number"))
+    kept = members.groupBy("component_id").agg(F.count("*").alias("n"), least["row_number"].alias("kept")).where("n > 1")
+    return members.join(kept, "component_id").where("row_number <> kept").select("row_number")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one row of each group of near copies, the one with the least doc_id; rows may lack one or share it."""
-    numbered = stored(docs.withColumn("_number", F.monotonically_increasing_id()), "numbered-documents")
-    groups = near_copies.near_copy_groups(numbered.select(F.col("_number").alias("doc_id"), "text"))
-    members = stored(groups.select(F.col("doc_id").alias("_number"), "component_id").join(numbered.select("_number", "doc_id"), "_number"), "group-members")
-    least = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_number"))
-    kept = members.groupBy("component_id").agg(F.count("*").alias("n"), least["_number"].alias("kept")).where("n > 1")
-    copies = members.join(kept, "component_id").where("_number <> kept").select("_number")
-    return numbered.join(stored(copies, "near-copies"), "_number", "left_anti").select(*docs.columns)
+    number = free_name(docs, "row_number")
+    numbered = stored(docs.withColumn(number, F.monotonically_increasing_id()), "numbered-documents")
+    copies = _near_copies(numbered.select(F.col(number).alias("row_number"), "doc_id", "text"))
+    return numbered.join(copies.withColumnRenamed("row_number", number), number, "left_anti").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
