@@ -6,6 +6,8 @@ plan takes the longest piece left, looks for one, two or three pieces that fill
 the rest of the sequence exactly (by their sums), and repeats that combination
 as often as the counts allow. Where no exact complement exists, the longest
 piece that fits goes in and the search is repeated for what is left (best fit).
+Exact pairs and triples can use up pieces that are missed later, so the plan is also made
+without them and by best fit alone, and the one with the fewest sequences is taken.
 Pieces are then numbered by length with Spark and find their sequence and
 offset from their number alone.
 """
@@ -24,13 +26,15 @@ from citypulse.llm.encodings import byte_encoding
 from citypulse.llm.tables import row_numbers, stored
 
 
-def exact_complement(counts: np.ndarray, gap: int) -> list[int]:
-    """One, two or three available lengths that add up to ``gap``, the longest first; empty if there are none.
+def exact_complement(counts: np.ndarray, gap: int, most: int = 3) -> list[int]:
+    """One, two or three available lengths, ``most`` at most, that add up to ``gap``, the longest first; empty if there are none.
 
     ``counts[n]`` says how many pieces of length n are left.
     """
     if gap < len(counts) and counts[gap]:
         return [gap]
+    if most == 1:
+        return []
     there = np.flatnonzero(counts[:gap])[::-1]
     single = counts > 0
     for first in there:
@@ -39,6 +43,8 @@ def exact_complement(counts: np.ndarray, gap: int) -> list[int]:
         rest = gap - first
         if rest <= first and counts[rest] > (rest == first):
             return [int(first), int(rest)]
+        if most == 2:
+            continue
         second = np.arange(min(first, rest - 1), (rest - 1) // 2, -1)
         third = rest - second
         for i in np.flatnonzero(single[second] & single[third]):
@@ -48,8 +54,32 @@ def exact_complement(counts: np.ndarray, gap: int) -> list[int]:
     return []
 
 
+def best_fit(counts: dict[int, int], capacity: int) -> list[tuple[int, list[int]]]:
+    """Best-fit decreasing: the pieces from the longest down, each into the fullest sequence that still has room for it."""
+    by_gap: dict[int, list[tuple[int, list[int]]]] = {}
+    for length, n in sorted(counts.items(), reverse=True):
+        while n:
+            gap = min((g for g in by_gap if g >= length), default=capacity)
+            alike, lengths = by_gap[gap].pop() if gap in by_gap else (n, [])
+            if gap in by_gap and not by_gap[gap]:
+                del by_gap[gap]
+            each = min(gap // length, n)  # a sequence that took one is now the fullest
+            used = min(alike, n // each)
+            if alike > used and lengths:
+                by_gap.setdefault(gap, []).append((alike - used, lengths))
+            by_gap.setdefault(gap - each * length, []).append((used, lengths + [length] * each))
+            n -= used * each
+    return [sequences for found in by_gap.values() for sequences in found]
+
+
 def plan_sequences(counts: dict[int, int], capacity: int) -> list[tuple[int, list[int]]]:
-    """Sequences as (how many, piece lengths in order) that use every piece of ``counts`` once."""
+    """Sequences as (how many, piece lengths in order) that use every piece of ``counts`` once: the shortest of all plans."""
+    plans = [exact_plan(counts, capacity, most) for most in (3, 2, 1)] + [best_fit(counts, capacity)]
+    return min(plans, key=lambda plan: sum(n for n, _ in plan))
+
+
+def exact_plan(counts: dict[int, int], capacity: int, most: int = 3) -> list[tuple[int, list[int]]]:
+    """The plan that fills each gap exactly by up to ``most`` pieces where it can, and else by the longest one that fits."""
     left = np.zeros(capacity + 1, dtype=np.int64)
     for length, n in counts.items():
         left[length] = n
@@ -58,7 +88,7 @@ def plan_sequences(counts: dict[int, int], capacity: int) -> list[tuple[int, lis
         lengths, gap = [int(there[-1])], capacity - int(there[-1])
         left[lengths[0]] -= 1
         while gap:
-            exact = exact_complement(left, gap)
+            exact = exact_complement(left, gap, most)
             fitting = exact or np.flatnonzero(left[: gap + 1])[-1:].tolist()
             if not fitting:
                 break

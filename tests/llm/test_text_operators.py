@@ -42,6 +42,30 @@ def ids_by_library(name, text):
     return Tokenizer.from_file(vocabulary_path(name)).encode(text or "", add_special_tokens=False).ids
 
 
+def plain_best_fit(lengths, capacity):
+    gaps = []
+    for n in sorted(lengths, reverse=True):
+        fitting = [g for g in gaps if g >= n]
+        if fitting:
+            gaps.remove(min(fitting))
+        gaps.append((min(fitting) if fitting else capacity) - n)
+    return len(gaps)
+
+
+def test_packing_needs_no_more_sequences_than_best_fit():
+    random.seed(5)
+    for _ in range(150):
+        capacity = random.choice([12, 50, 256])
+        lengths = [min(capacity, 1 + int(random.expovariate(random.choice([3, 10]) / capacity))) for _ in range(random.randint(0, 200))]
+        counts = dict(collections.Counter(lengths))
+        best = packing.best_fit(counts, capacity)
+        assert sum(n for n, _ in best) == plain_best_fit(lengths, capacity)
+        for plan in (best, packing.plan_sequences(counts, capacity)):
+            assert collections.Counter(x for n, parts in plan for x in parts * n) == counts
+            assert all(n > 0 and sum(parts) <= capacity for n, parts in plan)
+        assert sum(n for n, _ in packing.plan_sequences(counts, capacity)) <= plain_best_fit(lengths, capacity)
+
+
 def test_packing(docs, nothing):
     name, capacity = vocabulary_path("byte_bpe_50k.json"), 256
     texts = dict(enumerate(made_up_texts()))
