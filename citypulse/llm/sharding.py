@@ -80,7 +80,8 @@ def shard_rows(df: DataFrame, order: list[str], shards: int = 16, seed: int = 0)
         return pd.Series(permutation.positions(rows.to_numpy()))
 
     same_key = Window.partitionBy(key).orderBy(key)
-    placed = keyed.join(numbered.groupBy(key).agg(F.min(first).alias(first)), key) \
+    firsts = numbered.groupBy(key).agg(F.min(first).alias(first)).hint("merge")  # a broadcast would leave the rows to be moved again for their places
+    placed = keyed.join(firsts, key) \
         .withColumn(place, position(F.col(first) + F.row_number().over(same_key) - 1))
     return placed.select(*kept, (F.col(place) % shards).cast("int").alias("shard"), F.expr(f"`{place}` div {shards}").alias("slot"))
 
