@@ -37,11 +37,12 @@ class Rule:
 def label_pattern(label: str) -> str:
     """Java regex capturing the text after the last ``label`` on the first line holding it.
 
-    Lines end at a newline only, so the greedy start stays on one line and backs
-    off to the last occurrence there; ``[^<]*`` then runs to the next ``<``
-    (across newlines) or the end of the text.
+    Lines end at a newline only (flags ``dm``). The search starts at line starts
+    alone, so its time grows with the text; the greedy start stays on one line
+    and backs off to the last occurrence there. ``[^<]*`` then runs to the next
+    ``<`` (across newlines) or the end of the text.
     """
-    return "[^\\n]*" + "\\Q" + label.replace("\\E", "\\E\\\\E\\Q") + "\\E([^<]*)"
+    return "(?dm)^[^\\n]*" + "\\Q" + label.replace("\\E", "\\E\\\\E\\Q") + "\\E([^<]*)"
 
 
 class RuleSet:

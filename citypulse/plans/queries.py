@@ -29,7 +29,7 @@ from citypulse.operators.readings import (add_time_bucket, archive_readings, fla
 from citypulse.operators.stats import (measure_mean as _measure_mean, measure_stats as _measure_stats,
                                        measure_stddev as _measure_stddev, reference_stats as _reference_stats)
 from citypulse.plans import jobs
-from citypulse.session import new_run_dir, spread, stored, use_utc
+from citypulse.session import new_run_dir, spread, stored, stored_in_two, use_utc
 from citypulse.sources import archive, feed
 from citypulse.sources.stores import MeansStore, ProfileTables, StatsStore, column_upsert as _column_upsert
 from citypulse.sources.tables import read_table
@@ -241,7 +241,7 @@ def cluster_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def day_vs_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
-    days = _complete(spark, data_dir).persist()
+    days = stored(_complete(spark, data_dir), "complete-days")
     centers = read_table(spark, data_dir, "center_store")
     labels = kmeans.assign(days, centers)
     return results.day_vs_cluster(days, labels, centers)
@@ -262,7 +262,8 @@ def snapshot_explode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feed.snapshot_rejects(_polls(spark, data_dir))
+    _usable, rejects = stored_in_two(feed.parse_messages(_polls(spark, data_dir)), F.col("reason").isNull(), "messages")
+    return rejects.select("msg_id", "msg_key", "reason")
 
 
 def feed_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -271,7 +272,7 @@ def feed_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     rules, _ = _rules(spark, data_dir)
-    known, _unknown = _route(_markers(spark, data_dir), rules)
+    known, _unknown = stored_in_two(_markers(spark, data_dir), rules.is_known(F.col("tags")), "markers")
     return known.select("msg_id", "pos", "title", "tags")
 
 
@@ -393,4 +394,4 @@ def map_request_by_measure_bounds(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def sensor_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return results.sensor_series(read_table(spark, data_dir, "means_store"))
+    return results.sensor_series(_means_store(spark, data_dir, "sensor_series").read_by_sensor())

@@ -11,7 +11,9 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -76,6 +78,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored_in_two(df: DataFrame, condition: Column, name: str) -> tuple[DataFrame, DataFrame]:
+    """Write ``df`` once, its rows apart by ``condition``, and read both outputs back: (where it holds, all other rows)."""
+    path = new_run_dir(df.sparkSession, name)
+    df.withColumn("accepted", F.coalesce(condition, F.lit(False))).write.partitionBy("accepted").parquet(path)
+    both = df.sparkSession.read.schema(T.StructType([*df.schema, T.StructField("accepted", T.BooleanType())])).parquet(path)
+    return both.where("accepted").drop("accepted"), both.where("not accepted").drop("accepted")
+
+
 def remove_own_path(spark: SparkSession, path: str) -> None:
     """Delete a folder this process created in the same run (staging data)."""
     jvm = spark.sparkContext._jvm
@@ -85,12 +95,12 @@ def remove_own_path(spark: SparkSession, path: str) -> None:
 
 
 def spread(df):
-    """Spread a scan that lands on fewer tasks than the cluster has cores.
+    """Spread a scan that would leave most of the cluster's cores idle.
 
     Large inputs arrive in many splits and are returned unchanged; a small
     input stored as one row group would otherwise be parsed by one task.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if 4 * df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df

@@ -6,8 +6,9 @@ partitioned by the bucket's ``day`` (a nightly run touches one or a few days):
 * ``by_time``: sorted by ``(measure, bucket, latitude, longitude)`` within a
   day, for map requests (one measure, one quarter hour: one day folder, and
   Parquet statistics skip the other measures' row groups);
-* ``by_sensor``: sorted by ``(measure, latitude, longitude, bucket)``, so one
-  series' history is a contiguous, statistics-skippable range of each file.
+* ``by_sensor``: partitioned first by ``part``, a hash of the series, and sorted
+  by ``(measure, latitude, longitude, bucket)``. One series' history lies in one
+  part, as a contiguous, statistics-skippable range of each file.
 
 Rows are spread over writers with the ``rebalance`` hint on the day, so
 adaptive execution splits a heavy day over several files instead of one task.
@@ -19,6 +20,10 @@ with a reliable checkpoint and rewrites exactly those partitions with dynamic
 partition overwrite. Keys compare null-safely: a null latitude is a key value
 of its own. Writing the same rows twice leaves the same table. One writer per
 store is assumed; readers may see a partition being replaced.
+
+A stream would rewrite whole days with every micro-batch. It appends its changed
+keys to a table of changes instead (``append_changes``); ``read_live`` shows the
+means with them, and ``merge_changes`` upserts them all in one go.
 """
 
 from __future__ import annotations
@@ -34,6 +39,7 @@ from citypulse.session import use_utc, work_root
 MEANS_KEY = ("measure", "bucket", "latitude", "longitude")
 MEANS_COLUMNS = ("measure", "bucket", "latitude", "longitude", "value")
 PARTITIONS = ("day",)
+SERIES_PARTS = 8
 
 STORED_MEANS = T.StructType([
     T.StructField("measure", T.StringType()),
@@ -51,10 +57,27 @@ STATS = T.StructType([
 ])
 
 
+CHANGES = "measure string, bucket timestamp, latitude string, longitude string, value double, batch long"
+
+
+def series_part(measure, latitude, longitude) -> F.Column:
+    """The part of the by-sensor layout that holds a series."""
+    return F.pmod(F.xxhash64(measure, latitude, longitude), F.lit(SERIES_PARTS)).cast("int")
+
+
 def null_safe_key(left: DataFrame, right: DataFrame, key) -> F.Column:
     return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in key])
 
 
+def _last_values(changes: DataFrame) -> DataFrame:
+    return changes.groupBy(*MEANS_KEY).agg(F.max_by("value", F.struct("written", "batch")).alias("value"))
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     work_root(spark)
 
@@ -67,6 +90,7 @@ class MeansStore:
         self.path = path.rstrip("/")
         self.by_time_path = f"{self.path}/by_time"
         self.by_sensor_path = f"{self.path}/by_sensor"
+        self.changes_path, self.merged_path = f"{self.path}/changes", f"{self.path}/merged"
 
     def _with_day(self, rows: DataFrame) -> DataFrame:
         return rows.select(*MEANS_COLUMNS).withColumn("day", F.to_date("bucket"))
@@ -77,8 +101,9 @@ class MeansStore:
         spread = rows.hint("rebalance", *PARTITIONS)
         (spread.sortWithinPartitions(*PARTITIONS, "measure", "bucket", "latitude", "longitude")
          .write.mode(mode).options(**opts).partitionBy(*PARTITIONS).parquet(self.by_time_path))
-        (spread.sortWithinPartitions(*PARTITIONS, "measure", "latitude", "longitude", "bucket")
-         .write.mode(mode).options(**opts).partitionBy(*PARTITIONS).parquet(self.by_sensor_path))
+        (spread.withColumn("part", series_part("measure", "latitude", "longitude"))
+         .sortWithinPartitions("part", *PARTITIONS, "measure", "latitude", "longitude", "bucket")
+         .write.mode(mode).options(**opts).partitionBy("part", *PARTITIONS).parquet(self.by_sensor_path))
 
     def create(self, rows: DataFrame) -> MeansStore:
         """Start the store from existing means (one row per key)."""
@@ -95,6 +120,43 @@ class MeansStore:
     def read_by_sensor(self) -> DataFrame:
         return self._read(self.by_sensor_path).select(*MEANS_COLUMNS)
 
+    def series(self, measure: str, latitude: str | None, longitude: str | None) -> DataFrame:
+        """One series' history in time order; only its part of the by-sensor layout is read."""
+        key = {"measure": measure, "latitude": latitude, "longitude": longitude}
+        values = {name: F.lit(value).cast("string") for name, value in key.items()}
+        rows = self.spark.read.schema(T.StructType([*STORED_MEANS, T.StructField("part", T.IntegerType())])).parquet(self.by_sensor_path)
+        found = rows.where(F.col("part") == series_part(*values.values()))
+        for name, value in values.items():
+            found = found.where(F.col(name).eqNullSafe(value))
+        return found.select(*MEANS_COLUMNS).orderBy("bucket")
+
+    def append_changes(self, rows: DataFrame, batch_id: int) -> None:
+        """Add a micro-batch's changed keys; the same batch again replaces its own rows."""
+        rows.select(*MEANS_COLUMNS).write.mode("overwrite").parquet(f"{self.changes_path}/batch={batch_id}")
+
+    def _changes(self) -> DataFrame | None:
+        """Changed keys written since the last merge, with the time of their file; None before the first change."""
+        if not path_exists(self.spark, self.changes_path):
+            return None
+        written = F.unix_micros("_metadata.file_modification_time")
+        merged = self.spark.read.schema("until long").parquet(self.merged_path).first().until if path_exists(self.spark, self.merged_path) else 0
+        return self.spark.read.schema(CHANGES).parquet(self.changes_path).where(written > merged).select("*", written.alias("written"))
+
+    def read_live(self) -> DataFrame:
+        """The by-time table with all changes that are not merged yet."""
+        means, changes = self.read(), self._changes()
+        if changes is None:
+            return means
+        changes = _last_values(changes)
+        return means.join(changes, null_safe_key(means, changes, MEANS_KEY), "left_anti").unionByName(changes)
+
+    def merge_changes(self) -> None:
+        """Upsert the changes since the last merge into the touched days; to run now and then."""
+        changes = self._changes()
+        if changes is not None and (until := changes.agg(F.max("written")).first()[0]):
+            self.upsert(_last_values(changes.where(F.col("written") <= until)))
+            self.spark.createDataFrame([(until,)], "until long").coalesce(1).write.mode("overwrite").parquet(self.merged_path)
+
     def read_partitioned(self) -> DataFrame:
         """The by-time table with its ``day`` partition column, for pruned lookups."""
         return self._read(self.by_time_path)
@@ -180,8 +242,7 @@ class ProfileTables:
         self.write(name, rows)
 
     def _exists(self, name: str) -> bool:
-        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}")
-        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+        return path_exists(self.spark, f"{self.path}/{name}")
 
     def read(self, name: str, schema: T.StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.path}/{name}")

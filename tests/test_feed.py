@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from citypulse.functions.rules import Rule, RuleSet
 from citypulse.operators.changes import drop_unchanged
-from citypulse.operators.ingest import normalize_records, route_by_type
+from citypulse.operators.ingest import normalize_records, parking_state, route_by_type
 from citypulse.operators.readings import flatten_measures
+from citypulse.session import stored_in_two
 from citypulse.sources.feed import snapshot_explode, snapshot_rejects
 from citypulse.sources.tables import FEED_POLLS
 
@@ -92,3 +93,26 @@ def test_only_one_complete_object_is_a_payload(spark):
     payloads = [good, good + " " + good, good + "}", good + ' {"a":1}', good + "  "]
     polls = spark.createDataFrame([(i, "k", "2024-01-01 00:00:00~" + p, None) for i, p in enumerate(payloads)], FEED_POLLS)
     assert sorted((r.msg_id, r.reason) for r in snapshot_rejects(polls).collect()) == [(1, "bad_json"), (2, "bad_json"), (3, "bad_json")]
+
+
+def test_time_to_extract_grows_with_the_text(spark):
+    """A long line without the label is searched once, not from each of its characters."""
+    rule = RuleSet([Rule("light", "luminosity", "Luminosity: ", True)])
+    texts = ["x" * 3_000_000, "x\nLuminosity: 1 lux Luminosity: 2 lux<br>\nLuminosity: 3", "Luminosity: a\r b", "none\n"]
+    rows = spark.createDataFrame([(t,) for t in texts], "content string")
+    found = rows.select(rule.extract(F.lit("light"), F.col("content")).alias("fields")).collect()
+    assert [r.fields for r in found] == [{}, {"luminosity": "2 lux"}, {"luminosity": "a\r b"}, {}]
+
+
+def test_parking_state(spark):
+    icons = ["a/parking2.png", "a/parking_off2.png", "a/parking.png", None]
+    markers = [{"title": f"p{i}", "tags": tag, "latitude": "1", "content": "", "image": icon} for tag in ("PARKING", "parking") for i, icon in enumerate(icons)]
+    found = parking_state(snapshot_explode(polls(spark, ["2024-01-01 08:46:10~" + json.dumps({"markers": markers})]))).collect()
+    at = dt.datetime(2024, 1, 1, 8, 46, 10)
+    assert sorted(map(tuple, found)) == [(0, 0, "parking", "1", None, at, 1.0), (0, 1, "parking", "1", None, at, 0.0)]
+
+
+def test_both_outputs_hold_every_row_once(spark):
+    rows = spark.createDataFrame([("a",), ("b",), (None,), ("a",)], "tags string")
+    known, others = stored_in_two(rows, F.col("tags") == "a", "made-up")
+    assert [r.tags for r in known.collect()] == ["a", "a"] and sorted((r.tags or "") for r in others.collect()) == ["", "b"]
