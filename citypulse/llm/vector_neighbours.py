@@ -8,7 +8,8 @@ exact products of all of them are ranked together.
 
 How many blocks around its own a query has to see depends on the data: few for
 vectors that lie in clusters, nearly all for vectors without any structure. It
-is measured on a bounded sample of queries, for which all vectors are searched.
+is measured on a bounded sample of queries, for which all vectors are searched,
+and so is the number of orders that reaches these neighbours with the fewest blocks.
 One more coordinate makes up for the difference in length, so that the largest
 inner product is also the nearest vector.
 """
@@ -127,20 +128,23 @@ def nearest_vectors(vectors: DataFrame, is_query, k: int = 20, recall: float = R
         .mapInPandas(placed, "curve int, key long, vec_id long, asks boolean")
     numbered, _ = row_numbers(stored(keyed, "curve-keys"), ["curve", "key", "vec_id", "asks"], "curves")
     blocks = stored(numbered.select("curve", "vec_id", "asks", F.expr(f"row_number div {BLOCK}").alias("block")), "curve-blocks")
-    around = _window(rows, blocks, k, recall)
+    orders, around = _window(rows, blocks, k, recall)
 
-    packed = stored(in_blocks(blocks.join(rows, "vec_id"), ["curve", "block", "asks"]), "packed-blocks")
+    packed = stored(in_blocks(blocks.where(F.col("curve") < orders).join(rows, "vec_id"), ["curve", "block", "asks"]), "packed-blocks")
     queries = packed.where("asks").select("curve", F.explode(F.sequence(F.col("block") - around, F.col("block") + around)).alias("block"),
                                           F.col("ids").alias("query_ids"), F.col("matrix").alias("query_matrix"))
-    return ranked(search_blocks(packed.where("not asks").join(queries, ["curve", "block"]), _best(k), "double"), k)
+    return ranked(search_blocks(packed.where("not asks").join(queries, ["curve", "block"]), _best(k), "double", k), k)
 
 
-def _window(rows: DataFrame, blocks: DataFrame, k: int, recall: float) -> int:
-    """Blocks to each side that hold the share ``recall`` of the true neighbours of a sample of queries in at least one order."""
+def _window(rows: DataFrame, blocks: DataFrame, k: int, recall: float) -> tuple[int, int]:
+    """How many orders to use, and how many blocks to each side a query has to see in them.
+
+    These hold the share ``recall`` of the true neighbours of a sample of queries in at least one of the orders.
+    """
     asking = blocks.where("asks").select("vec_id").distinct().orderBy(F.xxhash64("vec_id"), "vec_id").limit(WINDOW_SAMPLE)
     sample = rows.join(asking, "vec_id").dropDuplicates(["vec_id"]).collect()
     if not sample:
-        return 0
+        return 1, 0
     query_ids, queries = np.array([r["vec_id"] for r in sample]), np.array([r["embedding"] for r in sample])
 
     def true_neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -156,6 +160,12 @@ def _window(rows: DataFrame, blocks: DataFrame, k: int, recall: float) -> int:
     places = blocks.select("curve", "block", "vec_id", "asks")
     apart = true.select("query_id", "vec_id").join(places.where("not asks"), "vec_id").join(
         places.where("asks").select("curve", F.col("vec_id").alias("query_id"), F.col("block").alias("own")), ["query_id", "curve"]) \
-        .groupBy("query_id", "vec_id").agg(F.min(F.abs(F.col("block") - F.col("own"))).alias("apart"))
-    far = sorted(r["apart"] for r in apart.select("apart").collect())  # of at most WINDOW_SAMPLE * k neighbours
-    return int(far[min(len(far) - 1, int(np.ceil(recall * len(far))))]) if far else 0
+        .groupBy("query_id", "vec_id", "curve").agg(F.min(F.abs(F.col("block") - F.col("own"))).alias("apart"))
+    found = apart.orderBy("query_id", "vec_id", "curve").select("apart").collect()  # of at most WINDOW_SAMPLE * k neighbours
+    if not found:
+        return 1, 0
+    far = np.minimum.accumulate(np.array([r["apart"] for r in found]).reshape(-1, ORDERS), axis=1)
+    windows = np.sort(far, axis=0)[min(len(far) - 1, int(np.ceil(recall * len(far))))]
+    whole = blocks.agg(F.max("block")).first()[0] // ORDERS + 1
+    orders = min(range(1, ORDERS + 1), key=lambda n: n * min(2 * windows[n - 1] + 1, whole))
+    return orders, int(windows[orders - 1])

@@ -38,15 +38,40 @@ def opened(ids: bytes, matrix: bytes) -> tuple[np.ndarray, np.ndarray]:
     return ids, np.frombuffer(matrix, dtype=np.float64).reshape(len(ids), -1)
 
 
-def search_blocks(pairs: DataFrame, search: Callable, score: str) -> DataFrame:
-    """Run ``search(row)`` on rows that hold a block of queries and one of candidates; it yields (query_id, vec_ids, scores)."""
+#: Queries whose best results a task holds before it passes them on, about 500 bytes each.
+HELD_QUERIES = 100_000
+
+
+def _rows(found: list[tuple[int, np.ndarray, np.ndarray]]) -> pd.DataFrame:
+    return pd.DataFrame({"query_id": np.repeat([q for q, _, _ in found], [len(v) for _, v, _ in found]),
+                         "vec_id": np.concatenate([v for _, v, _ in found]), "score": np.concatenate([s for _, _, s in found])})
+
+
+def search_blocks(pairs: DataFrame, search: Callable, score: str, k: int | None = None) -> DataFrame:
+    """Run ``search(row)`` on rows that hold a block of queries and one of candidates; it yields (query_id, vec_ids, scores).
+
+    With ``k``, a task merges what it finds for a query in all its blocks and passes only the ``k`` best on.
+    """
     def searched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for row in batch.itertuples(index=False):
-                found = list(search(row))
+        held: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        for row in (row for batch in batches for row in batch.itertuples(index=False)):
+            found = list(search(row))
+            if k is None:
                 if found:
-                    yield pd.DataFrame({"query_id": np.repeat([q for q, _, _ in found], [len(v) for _, v, _ in found]),
-                                        "vec_id": np.concatenate([v for _, v, _ in found]), "score": np.concatenate([s for _, _, s in found])})
+                    yield _rows(found)
+                continue
+            for query_id, ids, scores in found:
+                if query_id in held:
+                    ids, first = np.unique(np.concatenate([held[query_id][0], ids]), return_index=True)
+                    scores = np.concatenate([held[query_id][1], scores])[first]
+                    best = np.lexsort((ids, -scores))[:k]
+                    ids, scores = ids[best], scores[best]
+                held[query_id] = ids, scores
+            if len(held) > HELD_QUERIES:
+                yield _rows([(q, *best) for q, best in held.items()])
+                held.clear()
+        if held:
+            yield _rows([(q, *best) for q, best in held.items()])
 
     return pairs.mapInPandas(searched, f"query_id long, vec_id long, score {score}")
 
