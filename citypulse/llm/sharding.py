@@ -13,6 +13,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from citypulse.llm.tables import free_name, row_numbers
 
@@ -71,7 +72,8 @@ def shard_rows(df: DataFrame, order: list[str], shards: int = 16, seed: int = 0)
     """
     kept = [c for c in df.columns if c not in ("shard", "slot")]
     key, first, place = (free_name(df, name) for name in ("_key", "_first", "_place"))
-    keyed = df.withColumn(key, F.struct(*order))
+    kind = T.StructType([T.StructField(c, df.schema[c].dataType) for c in order])  # as it is read back, or the join would move the rows twice
+    keyed = df.withColumn(key, F.struct(*order).cast(kind))
     numbered, total = row_numbers(keyed.select(key), [key], "row-numbers", first)
     permutation = RowPermutation(total, seed)
 
