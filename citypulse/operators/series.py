@@ -66,6 +66,24 @@ def area_means(means: DataFrame) -> DataFrame:
     return placed.groupBy("measure", "bucket", "area_latitude", "area_longitude").agg(F.count("*").alias("series"), F.avg("value").alias("value"))
 
 
+def measure_correlations(areas: DataFrame) -> DataFrame:
+    """Pearson's correlation of every two measures over the areas and quarter hours in which both have a mean.
+
+    ``areas`` are rows of ``area_means``. An area holds one mean per measure, so
+    its pairs are bounded by the number of measures. The correlation is null for
+    a single meeting and for measures that never vary by more than the tolerance.
+    """
+    place = ["bucket", "area_latitude", "area_longitude"]
+    met = areas.groupBy(*place).agg(F.array_sort(F.collect_list(F.struct("measure", "value"))).alias("means"))
+    first = met.select("means", F.posexplode("means").alias("at", "a"))
+    pairs = first.select("a", F.explode(F.slice("means", F.col("at") + 2, F.size("means"))).alias("b"))
+    a, b = F.col("a.value"), F.col("b.value")
+    varies = (F.max(a) - F.min(a) > TOLERANCE) & (F.max(b) - F.min(b) > TOLERANCE)
+    correlation = F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))  # F.corr fails where a measure never varies
+    return pairs.groupBy(F.col("a.measure").alias("measure_a"), F.col("b.measure").alias("measure_b")).agg(
+        F.count("*").alias("meetings"), F.when(varies, F.round(correlation, 6)).alias("correlation"))
+
+
 def means_audit(stored: DataFrame, computed: DataFrame) -> DataFrame:
     """Stored and computed means side by side: ``same``, ``stale``, or found on one side only. Nothing is written."""
     old = stored.select(*MEANS_KEY, F.col("value").alias("stored"), F.lit(True).alias("in_store"))

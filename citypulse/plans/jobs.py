@@ -40,6 +40,12 @@ LABELS = T.StructType([
     T.StructField("day", T.DateType()), T.StructField("cluster_id", T.IntegerType()),
     T.StructField("distance", T.DoubleType()), T.StructField("measure", T.StringType()),
 ])
+DAYS = T.StructType([
+    T.StructField("day", T.DateType()), T.StructField("values", T.ArrayType(T.DoubleType())), T.StructField("measure", T.StringType()),
+])
+DAY_LABELS = T.StructType([
+    T.StructField("day", T.DateType()), T.StructField("cluster_id", T.IntegerType()), T.StructField("measure", T.StringType()),
+])
 CENTROIDS = T.StructType([
     T.StructField("cluster_id", T.IntegerType()), T.StructField("values", T.ArrayType(T.DoubleType())),
     T.StructField("measure", T.StringType()),
@@ -108,6 +114,17 @@ def day_cluster_job(means: DataFrame, tables: ProfileTables, measures=None, k: i
     return stored.join(prof, ["measure", "day"]).select("measure", "day", "cluster_id", "values")
 
 
+def day_history_job(days: DataFrame, centers: DataFrame, tables: ProfileTables) -> DataFrame:
+    """Add complete ``days`` and their labels to the stored ones by (measure, day); returns every day found in either table.
+
+    Days of measures without centroids get no label; a stored label stays until a new one replaces it.
+    """
+    tables.upsert("day_profiles", days, DAYS)
+    tables.upsert("day_clusters", kmeans.assign(days, centers), DAY_LABELS)
+    profiles, labels = tables.read("day_profiles", DAYS), tables.read("day_clusters", DAY_LABELS)
+    return profiles.join(labels, ["measure", "day"], "full_outer").select("measure", "day", F.col("cluster_id").cast("long").alias("cluster_id"), "values")
+
+
 def nightly_batch(spark: SparkSession, lines: DataFrame, rules: RuleSet, stats: StatsStore, means: MeansStore,
                   tables: ProfileTables, run_dir: str, k: int = 6, iterations: int = 3) -> JobReport:
     """Statistics, then cleaned means with the refreshed statistics, then day clusters."""

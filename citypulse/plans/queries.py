@@ -157,6 +157,10 @@ def area_means(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.area_means(_cleaned_means(spark, data_dir))
 
 
+def measure_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series.measure_correlations(area_means(spark, data_dir))
+
+
 def means_store_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.means_audit(read_table(spark, data_dir, "means_store"), _cleaned_means(spark, data_dir))
 
@@ -355,6 +359,14 @@ def day_cluster_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.day_cluster_job(_cleaned_means(spark, data_dir), tables)
 
 
+def day_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = ProfileTables(spark, new_run_dir(spark, "day_history_job"))
+    tables.write("day_profiles", read_table(spark, data_dir, "profile_store").select(*jobs.DAYS.names))
+    labels = read_table(spark, data_dir, "label_store")
+    tables.write("day_clusters", labels.select("day", F.col("cluster_id").cast("int").alias("cluster_id"), "measure"))
+    return jobs.day_history_job(stored(_complete(spark, data_dir), "complete-days"), read_table(spark, data_dir, "center_store"), tables)
+
+
 def nightly_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     run = new_run_dir(spark, "nightly_batch")

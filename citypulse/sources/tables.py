@@ -53,6 +53,18 @@ MEASURE_DISPLAY = T.StructType([
     T.StructField("unit", T.StringType()),
 ])
 
+PROFILE_STORE = T.StructType([
+    T.StructField("measure", T.StringType()),
+    T.StructField("day", T.DateType()),
+    T.StructField("values", T.ArrayType(T.DoubleType())),
+])
+
+LABEL_STORE = T.StructType([
+    T.StructField("measure", T.StringType()),
+    T.StructField("day", T.DateType()),
+    T.StructField("cluster_id", T.LongType()),
+])
+
 SCHEMAS = {
     "feed_polls": FEED_POLLS,
     "archive_lines": ARCHIVE_LINES,
@@ -61,6 +73,8 @@ SCHEMAS = {
     "means_store": MEANS,
     "center_store": CENTERS,
     "measure_display": MEASURE_DISPLAY,
+    "profile_store": PROFILE_STORE,
+    "label_store": LABEL_STORE,
 }
 
 

@@ -3,6 +3,8 @@
 import datetime as dt
 
 from citypulse.operators import kmeans, results
+from citypulse.plans import jobs
+from citypulse.sources.stores import ProfileTables
 
 DAY = dt.date(2026, 3, 1)
 
@@ -28,3 +30,16 @@ def test_day_beside_its_own_or_a_chosen_centroid(spark):
     assert len(own) == 6 and {r.cluster_id for r in own if r.day != DAY} == {2}
     chosen = results.day_vs_cluster(days, labels, centers, day=DAY, cluster_id=2, width_minutes=480).collect()
     assert {(r.day_value, r.center_value) for r in chosen} == {(1.0, 8.0), (2.0, 8.0), (3.0, 8.0)}
+
+
+def test_earlier_days_stay_in_the_history(spark, scratch):
+    days, centers = tables(spark)
+    store, later = ProfileTables(spark, f"{scratch}/history"), dt.date(2026, 3, 2)
+    earlier = dt.date(2026, 2, 28)
+    store.write("day_profiles", spark.createDataFrame([(earlier, [0.0] * 3, "noise"), (DAY, [0.0] * 3, "noise")], jobs.DAYS))
+    store.write("day_clusters", spark.createDataFrame([(DAY, 7, "noise"), (DAY, 5, "light"), (earlier, 4, "heat")], jobs.DAY_LABELS))
+    expected = {("noise", earlier, None, (0, 0, 0)), ("noise", DAY, 1, (1, 2, 3)), ("noise", later, 2, (9, 9, 9)),
+                ("light", DAY, 5, (1, 1, 1)), ("heat", earlier, 4, None)}
+    for _ in range(2):  # running again changes nothing
+        found = jobs.day_history_job(days, centers, store).collect()
+        assert {(r.measure, r.day, r.cluster_id, r["values"] and tuple(r["values"])) for r in found} == expected and len(found) == 5

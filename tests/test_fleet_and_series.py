@@ -257,3 +257,28 @@ def test_text_archive_is_read_with_its_folders(spark, scratch):
     assert {(r.year, r.month) for r in found.collect()} == {(2026, 3), (2026, 4)}
     assert {(r.day, r.title) for r in archive.compacted_records(spark, f"{scratch}/compact").collect()} == {(dt.date(2026, 3, 1), "s"), (dt.date(2026, 4, 1), "t")}
     assert archive.compacted_records(spark, f"{scratch}/compact").count() == 2
+
+
+def test_correlations(spark, sf001):
+    areas = collections.defaultdict(dict)
+    for r in queries.area_means(spark, sf001).collect():
+        areas[r.bucket, r.area_latitude, r.area_longitude][r.measure] = r.value
+    pairs = collections.defaultdict(list)
+    for found in areas.values():
+        for a in found:
+            for b in found:
+                if a < b:
+                    pairs[a, b].append((found[a], found[b]))
+    rows = {(r.measure_a, r.measure_b): (r.meetings, r.correlation) for r in queries.measure_correlations(spark, sf001).collect()}
+    assert rows.keys() == pairs.keys() and rows
+    for key, values in pairs.items():
+        a, b = zip(*values, strict=True)
+        varies = len(values) > 1 and max(a) - min(a) > 1e-6 and max(b) - min(b) > 1e-6
+        assert rows[key] == (len(values), pytest.approx(statistics.correlation(a, b), abs=2e-6) if varies else None)
+
+
+def test_correlation_example(spark):
+    rows = [(m, at(8, 15 * i), Decimal("1.00"), Decimal("2.00"), 1, v) for i in range(3) for m, v in (("b", 2.0 * i), ("a", 1.0 * i), ("c", 5.0))] + [("d", at(8), Decimal("1.00"), Decimal("2.00"), 1, 4.0)]
+    areas = spark.createDataFrame(rows, "measure string, bucket timestamp, area_latitude decimal(5,2), area_longitude decimal(5,2), series long, value double")
+    found = {tuple(r) for r in series.measure_correlations(areas).collect()}
+    assert found == {("a", "b", 3, 1.0), ("a", "c", 3, None), ("b", "c", 3, None), ("a", "d", 1, None), ("b", "d", 1, None), ("c", "d", 1, None)}
