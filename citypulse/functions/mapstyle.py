@@ -59,3 +59,9 @@ def point_feature(latitude: Column, longitude: Column, title: Column, label: Col
     props = F.struct(title.alias("title"), label.alias("description"),
                      F.lit("small").alias("marker-size"), color.alias("marker-color"))
     return F.to_json(F.struct(F.lit("Feature").alias("type"), geometry.alias("geometry"), props.alias("properties")))
+
+
+def line_feature(coordinates: Column, title: Column) -> Column:
+    """GeoJSON Feature text: a LineString through ``coordinates``, an array of [longitude, latitude]."""
+    geometry = F.struct(F.lit("LineString").alias("type"), coordinates.alias("coordinates"))
+    return F.to_json(F.struct(F.lit("Feature").alias("type"), geometry.alias("geometry"), F.struct(title.alias("title")).alias("properties")))

@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 PLAIN_DECIMAL = r"\A-?[0-9]+(?:\.[0-9]+)?\z"
+EARTH_RADIUS_KM = 6371.0
 HUNDREDTHS = r"\A(-?[0-9]+(?:\.[0-9]{1,2})?)([0-9]*)\z"
 
 
@@ -33,3 +34,10 @@ def on_map(latitude: Column, longitude: Column) -> Column:
 
     zero = (hundredth_below(longitude) == 0) & ~_has_more(longitude)
     return F.coalesce(within(latitude, 90) & within(longitude, 180) & ~zero, F.lit(False))
+
+
+def distance_km(a: Column, b: Column) -> Column:
+    """Great-circle distance between two structs with ``latitude`` and ``longitude`` in degrees."""
+    north, east = F.radians(b["latitude"] - a["latitude"]), F.radians(b["longitude"] - a["longitude"])
+    chord = F.pow(F.sin(north / 2), 2) + F.cos(F.radians(a["latitude"])) * F.cos(F.radians(b["latitude"])) * F.pow(F.sin(east / 2), 2)
+    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(F.lit(1.0), chord)))

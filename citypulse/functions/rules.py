@@ -24,6 +24,8 @@ from citypulse.functions.values import parking_text_from_icon
 
 # The only field that is read from the marker's icon instead of after a label.
 ICON_FIELD = "parking"
+UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+BLANKS = " \t\r\n"
 
 
 @dataclass(frozen=True)
@@ -81,6 +83,15 @@ class RuleSet:
         """True when ``tags`` is exactly a known sensor type (null is unknown)."""
         return F.coalesce(tags.isin(*self.tags), F.lit(False)) if self.tags else F.lit(False)
 
+    def meant_tag(self, tags: Column) -> Column:
+        """The known type that ``tags`` names but for the case of A to Z and blanks around it; null if none or several do."""
+        alike: dict[str, list[str]] = {}
+        for tag in self.tags:
+            alike.setdefault(tag.strip(BLANKS).translate(str.maketrans(UPPER, LOWER)), []).append(tag)
+        entries = [F.lit(text) for plain, found in alike.items() if len(found) == 1 for text in (plain, found[0])]
+        plain = F.translate(F.btrim(tags, F.lit(BLANKS)), UPPER, LOWER)
+        return F.create_map(*entries)[plain] if entries else F.lit(None).cast("string")
+
     def field_names(self, tags: Column) -> Column:
         """Array of every field name of the row's sensor type."""
         return self._tag_lookup(tags, {t: self.fields_of(t) for t in self.tags})

@@ -1,4 +1,4 @@
-"""The sensor fleet as the archive shows it: parking bays, last reports and changes of position.
+"""The sensor fleet as the archive shows it: parking bays, last reports, changes of position and routes.
 
 All of these take records with columns (see ``archive.record_columns``). Late
 records count by their poll time, whatever folder they were written to.
@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from citypulse.functions.positions import plain_number
+from citypulse.functions.mapstyle import line_feature
+from citypulse.functions.positions import distance_km, on_map, plain_number
+from citypulse.functions.rules import RuleSet
 from citypulse.functions.timeslots import DEFAULT_WIDTH_MINUTES, floor_time
 from citypulse.functions.values import leading_number, parking_value
 from citypulse.operators.ingest import PARKING_TAG
@@ -17,6 +19,8 @@ from citypulse.operators.results import has_position
 from citypulse.session import stored
 
 BATTERY_FIELD = "battery-level"
+#: Sensor types that report this field are vehicles.
+SPEED_FIELD = "speed"
 
 
 def parking_occupancy(records: DataFrame, width_minutes: int = DEFAULT_WIDTH_MINUTES) -> DataFrame:
@@ -70,3 +74,31 @@ def position_drift(records: DataFrame) -> DataFrame:
     changing = positions.groupBy("title").agg((F.min(place) != F.max(place)).alias("changes")).where("changes").select("title")
     return positions.join(changing, "title", "left_semi").select(
         "*", plain_number(F.col("latitude")).alias("latitude_value"), plain_number(F.col("longitude")).alias("longitude_value"))
+
+
+def vehicle_routes(records: DataFrame, rules: RuleSet) -> DataFrame:
+    """Each vehicle's route per day: its points in order of time, its length and a GeoJSON line for the map.
+
+    Only records at a place on earth count. Points of one time go by latitude,
+    then longitude, and a vehicle that stands still adds one point. Repeated
+    records are dropped before the shuffle. A group is one vehicle's day, whose
+    points the route itself has to hold.
+    """
+    vehicles = [tag for tag in rules.tags if SPEED_FIELD in rules.fields_of(tag)]
+    latitude, longitude = F.col("latitude"), F.col("longitude")
+    placed = records.where(F.col("tags").isin(*vehicles) & F.col("title").isNotNull() & on_map(latitude, longitude))
+    north = plain_number(latitude)
+    north = F.when(north == 0, 0.0).otherwise(north)  # a negative zero would be a point of its own
+    point = F.struct("request_time", north.alias("latitude"), plain_number(longitude).alias("longitude"))
+    days = placed.groupBy("title", F.to_date("request_time").alias("day")).agg(
+        F.array_sort(F.collect_set(point)).alias("seen"), F.min("request_time").alias("first_time"), F.max("request_time").alias("last_time"))
+
+    def moved(p, i):
+        before = F.get("seen", i - 1)
+        return (i == 0) | (before["latitude"] != p["latitude"]) | (before["longitude"] != p["longitude"])
+
+    routes = days.withColumn("path", F.filter("seen", moved)).where(F.size("path") > 1)
+    steps = F.transform(F.slice("path", F.lit(2), F.size("path") - 1), lambda p, i: distance_km(F.get("path", i), p))
+    line = F.transform("path", lambda p: F.array(p["longitude"], p["latitude"]))
+    return routes.select("title", "day", F.size("path").cast("long").alias("points"), "first_time", "last_time",
+                         F.aggregate(steps, F.lit(0.0), lambda total, km: total + km).alias("length_km"), line_feature(line, F.col("title")).alias("route"))

@@ -51,6 +51,12 @@ def normalize_records(known: DataFrame, rules: RuleSet, with_json: bool = True)
     return recs
 
 
+def recognize_types(unknown: DataFrame, rules: RuleSet) -> DataFrame:
+    """Markers of unknown type with ``known_tag``, the type that was meant, and its ``fields``; both null where none can be told."""
+    meant = unknown.withColumn("known_tag", rules.meant_tag(F.col("tags")))
+    return meant.withColumn("fields", F.when(F.col("known_tag").isNotNull(), rules.extract(F.col("known_tag"), search_text())))
+
+
 def unknown_tag_report(unknown: DataFrame) -> DataFrame:
     """Per unknown tag text: markers, distinct sensors, first and last poll time."""
     return unknown.groupBy("tags").agg(

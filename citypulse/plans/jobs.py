@@ -18,11 +18,12 @@ from citypulse.functions.rules import RuleSet
 from citypulse.functions.timeslots import DEFAULT_WIDTH_MINUTES
 from citypulse.operators import kmeans
 from citypulse.operators.changes import drop_unchanged
-from citypulse.operators.ingest import normalize_records, route_by_type
+from citypulse.operators.ingest import normalize_records, recognize_types, route_by_type
 from citypulse.operators.profiles import bucket_means, complete_days, day_profiles
 from citypulse.operators.readings import archive_readings, sigma_filter
 from citypulse.operators.stats import measure_stats
-from citypulse.sources.archive import write_archive
+from citypulse.session import path_exists, stored
+from citypulse.sources.archive import complete_archive, write_archive
 from citypulse.sources.feed import explode_markers, parse_messages
 from citypulse.sources.stores import MeansStore, ProfileTables, StatsStore
 
@@ -46,6 +47,8 @@ DAYS = T.StructType([
 DAY_LABELS = T.StructType([
     T.StructField("day", T.DateType()), T.StructField("cluster_id", T.IntegerType()), T.StructField("measure", T.StringType()),
 ])
+REJECTED_MARKERS = ("msg_id long, pos int, request_time timestamp, title string, tags string, latitude string, longitude string, content string,"
+                    " image string, extra map<string,string>, known_tag string, fields map<string,string>")
 CENTROIDS = T.StructType([
     T.StructField("cluster_id", T.IntegerType()), T.StructField("values", T.ArrayType(T.DoubleType())),
     T.StructField("measure", T.StringType()),
@@ -158,3 +161,21 @@ def feed_backfill(spark: SparkSession, polls: DataFrame, rules: RuleSet, run_dir
     written = spark.read.parquet(f"{run_dir}/records")
     write_archive(written, f"{run_dir}/archive", mode="overwrite")
     return written
+
+
+def reject_recovery_job(polls: DataFrame, rules: RuleSet, markers_path: str, archive_path: str) -> DataFrame:
+    """Keep markers of unknown type in full, and archive those whose type was only miswritten; returns the kept markers.
+
+    Markers are known by message and position, and archived lines by their text,
+    so running again over the same messages adds nothing to either.
+    """
+    spark = polls.sparkSession
+    known, unknown = route_by_type(stored(drop_unchanged(explode_markers(parse_messages(polls))), "kept-markers"), rules)
+    markers = stored(recognize_types(unknown, rules), "rejected-markers")
+    recovered = markers.where("known_tag is not null").withColumn("tags", F.col("known_tag"))
+    complete_archive(recovered, normalize_records(known, rules, with_json=False), archive_path)
+    new = markers
+    if path_exists(spark, markers_path):
+        new = markers.join(spark.read.schema(REJECTED_MARKERS).parquet(markers_path).select("msg_id", "pos"), ["msg_id", "pos"], "left_anti")
+    new.write.mode("append").parquet(markers_path)
+    return spark.read.schema(REJECTED_MARKERS).parquet(markers_path)

@@ -145,6 +145,10 @@ def position_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.position_drift(_record_columns(spark, data_dir))
 
 
+def vehicle_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fleet.vehicle_routes(_record_columns(spark, data_dir), _rules(spark, data_dir)[0])
+
+
 def series_gaps_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.series_gaps(stored(_bucket_means(_readings(spark, data_dir)), "bucket-means"))
 
@@ -317,6 +321,19 @@ def feed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return _flatten(records, rules, keep=("msg_id", "pos"))
 
 
+def reject_recovery_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed's backfilled archive, completed by the records of markers whose type was miswritten."""
+    rules, _ = _rules(spark, data_dir)
+    run, polls = new_run_dir(spark, "reject_recovery_job"), _polls(spark, data_dir)
+    jobs.feed_backfill(spark, polls, rules, run)
+    return jobs.reject_recovery_job(polls, rules, f"{run}/rejected_markers", f"{run}/archive")
+
+
+def day_outlook_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    means = jobs.cleaned_means(feed_readings(spark, data_dir), read_table(spark, data_dir, "stats_store"))
+    return kmeans.day_outlook(_day_profiles(means), read_table(spark, data_dir, "center_store"))
+
+
 # ---------------------------------------------------------------- stores and jobs
 
 def _means_store(spark: SparkSession, data_dir: str, name: str) -> MeansStore:

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from citypulse.functions.rules import RuleSet
 from citypulse.functions.values import format_poll_time, poll_time
+from citypulse.session import path_exists, stored
 
 RECORD_KEYS = ("title", "tags", "latitude", "longitude")
 TIME_KEY = "requesttime"
@@ -236,11 +237,30 @@ def record_json(records: DataFrame) -> Column:
     return F.to_json(F.map_concat(base, extra, fields, stamp))
 
 
+def _archive_rows(records: DataFrame) -> DataFrame:
+    return records.select(F.year("request_time").alias("year"), F.month("request_time").alias("month"), record_json(records).alias("value"))
+
+
 def write_archive(records: DataFrame, path: str, mode: str = "append") -> None:
     """Append records as JSON lines under ``year=/month=`` folders of their poll time."""
-    (records.select(F.year("request_time").alias("year"), F.month("request_time").alias("month"),
-                    record_json(records).alias("value"))
-     .write.mode(mode).partitionBy("year", "month").text(path))
+    _archive_rows(records).write.mode(mode).partitionBy("year", "month").text(path)
+
+
+def complete_archive(added: DataFrame, others: DataFrame, path: str) -> None:
+    """Append those lines of ``added`` records that the archive at ``path`` lacks; running again, or after a crash, adds nothing twice.
+
+    A line has to be there once for each record that gives it. ``others`` are
+    records archived before; they count only where they give the very same line.
+    Just the months of added records are read.
+    """
+    line = ["year", "month", "value"]
+    both = _archive_rows(added).withColumn("new", F.lit(1)).unionByName(_archive_rows(others).withColumn("new", F.lit(0)))
+    wanted = stored(both.groupBy(*line).agg(F.count("*").alias("n"), F.max("new").alias("new")).where("new = 1").drop("new"), "wanted-lines")
+    if path_exists(added.sparkSession, path):
+        there = read_archive(added.sparkSession, path).withColumnRenamed("line", "value").join(wanted.select(*line), line, "left_semi")
+        wanted = wanted.join(there.groupBy(*line).agg(F.count("*").alias("there")), line, "left").withColumn("n", F.col("n") - F.coalesce("there", F.lit(0)))
+    missing = wanted.where("n > 0").select(*line, F.explode(F.sequence(F.lit(1), F.col("n").cast("int")))).select(*line)
+    stored(missing, "missing-lines").write.mode("append").partitionBy("year", "month").text(path)
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
@@ -249,5 +269,7 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     Returns the archive_lines shape: ``file, line, year, month``.
     """
     df = spark.read.format("text").schema(ARCHIVE_READ_SCHEMA).option("basePath", path).option("lineSep", "\n").load(path)
+    if "year" not in df.columns:  # an archive without any records has no folders
+        df = df.withColumns({"year": F.lit(None), "month": F.lit(None)})
     return df.select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("line"),
                      F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month"))

@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from citypulse.session import use_utc, work_root
+from citypulse.session import path_exists, use_utc, work_root
 
 MEANS_KEY = ("measure", "bucket", "latitude", "longitude")
 MEANS_COLUMNS = ("measure", "bucket", "latitude", "longitude", "value")
@@ -73,11 +73,6 @@ def _last_values(changes: DataFrame) -> DataFrame:
     return changes.groupBy(*MEANS_KEY).agg(F.max_by("value", F.struct("written", "batch")).alias("value"))
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
-
-
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     work_root(spark)
 
