@@ -6,9 +6,11 @@ character. A search from the end then takes these as an exact estimate of what
 is still to come (A*), so complete segmentations come out in order of their
 score and no partial one is extended in vain.
 
-No piece goes on after a word, so the lattice falls apart between words. Each
-worker keeps the best segmentations of the words it has met; those of a text
-combine them, and only the few words with the closest alternatives can differ.
+No piece goes on after a word, so the lattice falls apart between words. In the
+next best segmentations of a text only the few words with the closest
+alternatives can differ, so just these are searched. For all other words it is
+enough to know the best way and how far behind the next one is; both come from
+the Viterbi scores, worked out for many words at once and kept by each worker.
 """
 
 from __future__ import annotations
@@ -17,19 +19,60 @@ import heapq
 import re
 from array import array
 from bisect import insort
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
 SPACE = "▁"
-#: Words that a worker keeps; about 600 bytes each. A full cache starts anew.
-CACHE_WORDS = 150_000
+#: Words that a worker keeps; about 300 bytes each. A full cache starts anew.
+CACHE_WORDS = 400_000
+#: Words up to this length are looked at together, so many at once.
+LONGEST_TOGETHER, WORDS_TOGETHER = 48, 5_000
+#: Ways with scores this close are put in order by the search.
+TIE = 1e-6
 _WORD = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 
 
+class PieceTrie:
+    """The pieces as a tree of characters, walked from many places of a text at once."""
+
+    def __init__(self, pieces: dict[str, tuple[tuple[int, ...], float]]):
+        children: dict[tuple[int, str], int] = {}
+        self.longest, names, self._score = max(map(len, pieces)), [-1], [-np.inf]
+        for name, ((piece,), score) in pieces.items():
+            node = 0
+            for char in name:
+                child = children.setdefault((node, char), len(names))
+                if child == len(names):
+                    names.append(-1)
+                    self._score.append(-np.inf)
+                node = child
+            names[node], self._score[node] = piece, score
+        self._piece, self._score = np.array(names, dtype=np.int32), np.array(self._score)
+        keys = np.array([node << 21 | ord(char) for node, char in children])
+        order = np.argsort(keys)
+        self._keys, self._child = keys[order], np.array(list(children.values()))[order]
+
+    def edges(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """Scores and ids of the pieces that start at each character, one row for each length from 1; -inf where there is none."""
+        chars = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype="<u4").astype(np.int64)
+        scores, pieces = np.full((self.longest, len(chars)), -np.inf), np.zeros((self.longest, len(chars)), dtype=np.int32)
+        start, node = np.arange(len(chars)), np.zeros(len(chars), dtype=np.int64)
+        for length in range(self.longest):
+            inside = start + length < len(chars)
+            start, node = start[inside], node[inside]
+            keys = node << 21 | chars[start + length]
+            at = np.minimum(np.searchsorted(self._keys, keys), len(self._keys) - 1)
+            there = self._keys[at] == keys
+            start, node = start[there], self._child[at[there]]
+            scores[length, start], pieces[length, start] = self._score[node], self._piece[node]
+        return scores, pieces
+
+
 class PieceLattice:
     """Encodes and decodes with the pieces and scores of a SentencePiece model file."""
 
@@ -37,12 +80,14 @@ class PieceLattice:
         from sentencepiece import SentencePieceProcessor
 
         model = SentencePieceProcessor(model_file=path)
-        self.n_best, self._met = n_best, {}
+        self.n_best = n_best
+        self._met: dict[str, tuple[float, bytes, float]] = {}  # score and ids of the best way, and how far behind the next one is
+        self._ways: dict[str, list[tuple[float, bytes]]] = {}
         names = [model.id_to_piece(i) for i in range(model.get_piece_size())]
         self._bytes = {int(p[3:5], 16): i for i, p in enumerate(names) if model.is_byte(i)}
         plain = [i for i in range(len(names)) if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))]
         self._pieces = {names[i]: ((i,), model.get_score(i)) for i in plain}
-        self._longest = max(map(len, self._pieces))
+        self._longest, self._trie = max(map(len, self._pieces)), PieceTrie(self._pieces)
         #: A character without a piece is written as its bytes, and is worse than any piece.
         self._unknown = min(score for _, score in self._pieces.values()) - 10
         self._splits = not any(SPACE in p.lstrip(SPACE) for p in self._pieces)
@@ -77,31 +122,117 @@ class PieceLattice:
                     del open_[room:]
         return found
 
-    def _known(self, word: str) -> list[tuple[float, bytes]]:
-        found = self._met.get(word)
+    def _searched(self, word: str) -> list[tuple[float, bytes]]:
+        found = self._ways.get(word)
         if found is None:
-            if len(self._met) >= CACHE_WORDS:
-                self._met.clear()
-            found = self._met[word] = self.segment(word)
+            found = self._ways[word] = self.segment(word)
         return found
 
+    def meet(self, words: Iterable[str]) -> None:
+        """Find the best segmentation of new words, many at once, and how far behind the next one is."""
+        if len(self._met) >= CACHE_WORDS:
+            self._met.clear()
+            self._ways.clear()
+        new = sorted(set(words).difference(self._met), key=len, reverse=True)
+        for word in new:
+            if len(word) <= LONGEST_TOGETHER:
+                break
+            self._meet_alone(word)
+        new = [w for w in new if len(w) <= LONGEST_TOGETHER]
+        for at in range(0, len(new), WORDS_TOGETHER):
+            self._meet_together(new[at:at + WORDS_TOGETHER])
+
+    def _meet_alone(self, word: str) -> None:
+        ways = self._searched(word)
+        self._met[word] = (*ways[0], ways[0][0] - ways[1][0] if len(ways) > 1 else np.inf)
+
+    def _meet_together(self, words: list[str]) -> None:
+        """The same as ``_meet_alone`` for words in order of length, the longest first, without a search for each.
+
+        Every way that isn't the best one has an edge off the best path, so the
+        scores up to and from each edge tell how good the next way is.
+        """
+        sizes = np.array([len(w) for w in words])
+        first = np.concatenate(([0], np.cumsum(sizes + 1)[:-1]))
+        text = "\0".join(words) + "\0"
+        scores, pieces = self._trie.edges(text)
+        alone = scores[0] == -np.inf  # characters without a piece are written as their bytes
+        alone[first + sizes] = False
+        scores[0, alone], pieces[0, alone] = self._unknown, -1
+        longest, nodes = scores.shape
+        ahead, behind = np.full(nodes, -np.inf), np.full(nodes + longest, -np.inf)
+        lengths = np.arange(1, longest + 1)[:, None]
+        ahead[first], behind[first + sizes] = 0, 0
+        for at in range(1, sizes[0] + 1):
+            some = np.searchsorted(-sizes, -at, side="right")  # words with so many characters
+            into, out = first[:some] + at, first[:some] + sizes[:some] - at
+            back = lengths[:at]
+            start = into - back
+            ahead[into] = (ahead[start] + scores[back - 1, start]).max(axis=0)
+            behind[out] = (scores[:at, out] + behind[out + back]).max(axis=0)
+        total = ahead[first + sizes]
+        path, at, start = [], first + sizes, first
+        while len(at):
+            before = np.maximum(at - lengths, start)
+            at = at - 1 - np.where(at - lengths >= start, ahead[before] + scores[lengths - 1, before], -np.inf).argmax(axis=0)
+            path.append(at)
+            at, start = at[at > start], start[at > start]
+        path = np.sort(np.concatenate(path))
+        bounds = np.searchsorted(path, np.append(first, nodes))
+        end = np.append(path[1:], 0)
+        end[bounds[1:] - 1] = first + sizes
+        chosen = pieces[end - path - 1, path]
+        ids, spelt = chosen.astype("<u4").tobytes(), np.minimum.reduceat(chosen, bounds[:-1]) < 0
+        scores[end - path - 1, path] = -np.inf
+        other = np.max([score + behind[length:length + nodes] for length, score in enumerate(scores, 1)], axis=0) + ahead
+        gaps = total - np.maximum.reduceat(other, first)
+        for word, score, gap, start, stop, bytewise in zip(words, total.tolist(), gaps.tolist(), bounds[:-1].tolist(), bounds[1:].tolist(), spelt.tolist(), strict=True):
+            if gap <= TIE:
+                self._meet_alone(word)
+            elif bytewise:
+                found = zip(path[start:stop].tolist(), chosen[start:stop].tolist(), strict=True)
+                self._met[word] = (score, b"".join([self._spelt(text[at]) if piece < 0 else piece.to_bytes(4, "little") for at, piece in found]), gap)
+            else:
+                self._met[word] = (score, ids[4 * start:4 * stop], gap)
+
+    def _spelt(self, char: str) -> bytes:
+        return array("I", map(self._bytes.__getitem__, char.encode())).tobytes()
+
+    def split(self, text: str) -> list[str]:
+        """The words of a text, between which every segmentation can be cut."""
+        if not text:
+            return []
+        marked = SPACE + text.replace(" ", SPACE)
+        return _WORD.findall(marked) if self._splits else [marked]
+
     def encode(self, text: str) -> list[tuple[float, bytes]]:
         """The ``n_best`` segmentations of a whole text, the best first; an empty text has one without pieces."""
-        if not text:
+        words = self.split(text)
+        self.meet(words)
+        return self.combine(words)
+
+    def _closest(self, gaps: np.ndarray) -> list[int]:
+        """Places of the ``n_best - 1`` least finite gaps, the first ones among equals."""
+        n = self.n_best - 1
+        some = np.flatnonzero(gaps <= np.partition(gaps, n)[n]) if len(gaps) > n else np.arange(len(gaps))
+        return [i for i in some[np.argsort(gaps[some], kind="stable")][:n].tolist() if gaps[i] < np.inf]
+
+    def combine(self, words: list[str]) -> list[tuple[float, bytes]]:
+        """The ``n_best`` segmentations of a text by its words, all of which were met."""
+        if not words:
             return [(0.0, b"")]
-        marked = SPACE + text.replace(" ", SPACE)
-        words = [self._known(w) for w in (_WORD.findall(marked) if self._splits else [marked])]
-        score, ids = sum(w[0][0] for w in words), [w[0][1] for w in words]
-        close = heapq.nsmallest(self.n_best - 1, ((w[0][0] - w[1][0], i) for i, w in enumerate(words) if len(w) > 1))
+        scores, ids, gaps = zip(*map(self._met.__getitem__, words), strict=True)
+        score, ids = sum(scores), list(ids)
+        close = [(i, self._searched(words[i])) for i in self._closest(np.array(gaps))]
         ways: list[tuple[float, tuple]] = [(0.0, ())]
-        for _, i in close:
-            ways = heapq.nsmallest(self.n_best, ((loss + words[i][0][0] - other[0], changes + ((i, n),) * (n > 0))
-                                                 for loss, changes in ways for n, other in enumerate(words[i])))
+        for i, found in close:
+            ways = heapq.nsmallest(self.n_best, ((loss + found[0][0] - other[0], changes + ((i, other[1]),) * (n > 0))
+                                                 for loss, changes in ways for n, other in enumerate(found)))
         out = []
         for loss, changes in ways:
             changed = ids.copy() if changes else ids
-            for i, n in changes:
-                changed[i] = words[i][n][1]
+            for i, other in changes:
+                changed[i] = other
             out.append((score - loss, b"".join(changed)))
         return out
 
@@ -127,9 +258,12 @@ def best_segmentations(documents: DataFrame, model: str, n_best: int = 3) -> Dat
         lattice = piece_lattice(model, n_best)
         for batch in batches:
             for at in range(0, len(batch), 500):
+                some = batch.iloc[at:at + 500]
+                words = [lattice.split(text or "") for text in some["text"]]
+                lattice.meet(chain.from_iterable(words))
                 rows = [(doc_id, rank, score, ids, lattice.decode(ids) == (text or ""))
-                        for doc_id, text in batch.iloc[at:at + 500].itertuples(index=False)
-                        for rank, (score, ids) in enumerate(lattice.encode(text or ""), 1)]
+                        for (doc_id, text), found in zip(some.itertuples(index=False), words, strict=True)
+                        for rank, (score, ids) in enumerate(lattice.combine(found), 1)]
                 yield pd.DataFrame(rows, columns=["doc_id", "rank", "score", "ids", "restored"]).astype({"doc_id": "Int64"})
 
     return documents.select("doc_id", "text").mapInPandas(

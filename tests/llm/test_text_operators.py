@@ -140,7 +140,13 @@ def test_segmentations_against_all_ways_to_cut(docs, spark):
     for text in ("hello it", "a  b", "☃ x", "the cat"):
         best = sorted(ways("▁" + text.replace(" ", "▁")), reverse=True)[:3]
         assert [score for score, _ in lattice.encode(text)] == pytest.approx(best)
+    words = sorted({word for text in made_up_texts() for word in lattice.split(text or "")} | {"▁", "▁a\0b", "▁\n☃", "▁" + "xyz" * 40})
+    lattice.meet(words)  # finds many at once what the search finds for each
+    for word in words:
+        searched, (score, ids, gap) = lattice.segment(word), lattice._met[word]
+        assert (score, ids) == searched[0] and gap == (searched[0][0] - searched[1][0] if len(searched) > 1 else np.inf)
     rows = segmentations.best_segmentations(docs, vocabulary_path("piece_bpe_32k.model")).collect()
+    assert segmentations.best_segmentations(docs.limit(0), vocabulary_path("piece_bpe_32k.model")).collect() == []
     assert all(r.restored for r in rows) and {r.doc_id for r in rows} == {None, *range(len(made_up_texts()))}
 
 
