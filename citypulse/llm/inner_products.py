@@ -22,6 +22,8 @@ from citypulse.llm.vectors import in_blocks, opened, ranked, search_blocks, usab
 
 #: Vectors in a bucket, and queries in a block.
 BUCKET, QUERY_BLOCK = 4096, 1024
+#: Query blocks are sent once to this many buckets together, as long as enough parts are left for all cores.
+TOGETHER, PARTS = 16, 64
 #: From this local cosine on, coordinates are compared before products are made.
 COORDINATE_COSINE = 0.6
 #: Allowance for rounding in bounds; products themselves are exact.
@@ -86,20 +88,31 @@ def largest_products(vectors: DataFrame, is_query, k: int = 5, scale: int = 256)
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
     buckets = stored(in_blocks(numbered.select("vec_id", "embedding", F.expr(f"row_number div {BUCKET}").alias("bucket")), ["bucket"]), "buckets")
 
-    queries = rows.where(is_query).withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(total // QUERY_BLOCK + 1)))
-    first = _met(buckets.where("bucket = 0"), queries.withColumn("threshold", F.lit(float("-inf"))), 0, 0)
+    queries = rows.where(is_query)
+    queries = queries.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(queries.count() // QUERY_BLOCK + 1)))
+    first = _query_blocks(queries.withColumn("threshold", F.lit(float("-inf")))).crossJoin(F.broadcast(buckets.where("bucket = 0")))
     found = stored(search_blocks(first, _search(k), "long"), "first-products")
     kth = found.groupBy("query_id").agg(F.when(F.count("*") >= k, F.min("score")).cast("double").alias("threshold"))
-    known = queries.join(kth, F.col("vec_id") == F.col("query_id"), "left").withColumn("threshold", F.coalesce("threshold", F.lit(float("-inf"))))
+    known = queries.join(kth.hint("merge"), F.col("vec_id") == F.col("query_id"), "left").withColumn("threshold", F.coalesce("threshold", F.lit(float("-inf"))))
     last = (total - 1) // BUCKET
     if last:
-        found = found.union(search_blocks(_met(buckets.where("bucket > 0"), known, 1, last), _search(k), "long"))
+        found = found.union(search_blocks(_met(buckets.where("bucket > 0"), known, last), _search(k), "long", k))
     return ranked(found, k)
 
 
-def _met(buckets: DataFrame, queries: DataFrame, first: int, last: int) -> DataFrame:
-    """Each bucket from ``first`` to ``last`` with each block of queries; a query's threshold follows its components."""
+def _query_blocks(queries: DataFrame) -> DataFrame:
+    """(query_ids, query_matrix) for each block; a query's threshold follows its components."""
     blocks = in_blocks(queries.select("vec_id", "block", F.concat("embedding", F.array("threshold")).alias("embedding")), ["block"])
-    sent = blocks.select(F.explode(F.sequence(F.lit(first).cast("long"), F.lit(last).cast("long"))).alias("bucket"),
-                         F.col("ids").alias("query_ids"), F.col("matrix").alias("query_matrix"))
-    return buckets.join(sent, "bucket")
+    return blocks.select(F.col("ids").alias("query_ids"), F.col("matrix").alias("query_matrix"))
+
+
+def _met(buckets: DataFrame, queries: DataFrame, last: int) -> DataFrame:
+    """Each bucket, up to number ``last``, with each block of queries.
+
+    The copies of the blocks are many times larger than the planner expects. A
+    merge join keeps both sides on the executors, and a task holds only the
+    buckets of one part while the blocks pass by.
+    """
+    together = max(1, min(TOGETHER, last // PARTS))
+    sent = _query_blocks(queries).select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(last // together).cast("long"))).alias("part"))
+    return sent.join(buckets.withColumn("part", F.expr(f"bucket div {together}")).hint("merge"), "part")

@@ -62,8 +62,10 @@ def search_blocks(pairs: DataFrame, search: Callable, score: str, k: int | None
                 continue
             for query_id, ids, scores in found:
                 if query_id in held:
-                    ids, first = np.unique(np.concatenate([held[query_id][0], ids]), return_index=True)
-                    scores = np.concatenate([held[query_id][1], scores])[first]
+                    ids, scores = np.concatenate([held[query_id][0], ids]), np.concatenate([held[query_id][1], scores])
+                    highest = np.argsort(-scores, kind="stable")
+                    ids, first = np.unique(ids[highest], return_index=True)
+                    scores = scores[highest][first]
                     best = np.lexsort((ids, -scores))[:k]
                     ids, scores = ids[best], scores[best]
                 held[query_id] = ids, scores

@@ -49,3 +49,15 @@ def test_nearest_vectors_reach_the_recall(spark, monkeypatch):
     hits = sum(len({v for v, _ in rows[q]} & {v for v, _ in true[q]}) for q in true)
     assert hits >= 0.9 * 20 * len(true)
     assert vector_neighbours.nearest_vectors(spark.createDataFrame([], SCHEMA), F.lit(True)).count() == 0
+
+
+def test_query_blocks_meet_buckets_on_the_executors(spark, monkeypatch):
+    for name, value in {"BUCKET": 16, "QUERY_BLOCK": 4, "PARTS": 4}.items():
+        monkeypatch.setattr(inner_products, name, value)
+    plans, met = [], inner_products._met
+    monkeypatch.setattr(inner_products, "_met", lambda *given: plans.append(met(*given)) or plans[-1])
+    whole = np.floor(256 * made_up_vectors().astype(float))
+    rows = found(inner_products.largest_products(table(spark), F.col("vec_id") % 50 == 0).collect())
+    assert rows == {q: best(whole, q, 5) for q in range(0, 600, 50)}
+    plan = plans[0]._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
