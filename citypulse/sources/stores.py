@@ -15,8 +15,8 @@ adaptive execution splits a heavy day over several files instead of one task.
 
 An upsert reads only the partitions its new rows touch (a semi-join on the
 partition columns, which dynamic partition pruning turns into a partition
-filter), replaces rows with a matching key, keeps all others, cuts the lineage
-with a reliable checkpoint and rewrites exactly those partitions with dynamic
+filter), replaces rows with a matching key, keeps all others, stores both apart
+from the table first and rewrites exactly those partitions with dynamic
 partition overwrite. Keys compare null-safely: a null latitude is a key value
 of its own. Writing the same rows twice leaves the same table. One writer per
 store is assumed; readers may see a partition being replaced.
@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from citypulse.session import path_exists, use_utc, work_root
+from citypulse.session import path_exists, stored, use_utc, work_root
 
 MEANS_KEY = ("measure", "bucket", "latitude", "longitude")
 MEANS_COLUMNS = ("measure", "bucket", "latitude", "longitude", "value")
@@ -69,6 +69,16 @@ def null_safe_key(left: DataFrame, right: DataFrame, key) -> F.Column:
     return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in key])
 
 
+def rows_to_keep(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Old means whose key has no new one.
+
+    New means can be as many as the archive gives. Stored or cached they look
+    small enough to be sent to every executor, and are not; a merge join never
+    brings them to the driver.
+    """
+    return old.join(new.hint("merge"), null_safe_key(old, new, MEANS_KEY), "left_anti")
+
+
 def _last_values(changes: DataFrame) -> DataFrame:
     return changes.groupBy(*MEANS_KEY).agg(F.max_by("value", F.struct("written", "batch")).alias("value"))
 
@@ -143,7 +153,7 @@ class MeansStore:
         if changes is None:
             return means
         changes = _last_values(changes)
-        return means.join(changes, null_safe_key(means, changes, MEANS_KEY), "left_anti").unionByName(changes)
+        return rows_to_keep(means, changes).unionByName(changes)
 
     def merge_changes(self) -> None:
         """Upsert the changes since the last merge into the touched days; to run now and then."""
@@ -158,14 +168,11 @@ class MeansStore:
 
     def upsert(self, new_rows: DataFrame) -> None:
         """Replace rows whose key has a new row, add the rest; touched partitions only."""
-        ensure_checkpoint_dir(self.spark)
-        new = self._with_day(new_rows).persist()
+        new = stored(self._with_day(new_rows), "new-means")
         touched = F.broadcast(new.select(*PARTITIONS).distinct())
         old = self._read(self.by_time_path).join(touched, list(PARTITIONS), "left_semi")
-        kept = old.join(new, null_safe_key(old, new, MEANS_KEY), "left_anti")
-        merged = kept.select(*new.columns).unionByName(new).checkpoint(eager=True)
-        self._write(merged, "overwrite")
-        new.unpersist()
+        kept = stored(rows_to_keep(old, new).select(*new.columns), "kept-means")
+        self._write(kept.unionByName(new), "overwrite")
 
 
 class StatsStore:
