@@ -2,7 +2,7 @@
 
 from citypulse.functions.rules import Rule, RuleSet
 from citypulse.operators.readings import archive_readings, flatten_measures, sample_records
-from citypulse.sources.archive import archive_quarantine, archive_records
+from citypulse.sources.archive import PARTS_PER_SPLIT, archive_dedup, archive_quarantine, archive_records
 from citypulse.sources.tables import ARCHIVE_LINES
 
 RULES = RuleSet([Rule("noise", "noise", "Noise: ", True), Rule("noise", "battery-level", "Battery level: ", False),
@@ -59,3 +59,11 @@ def test_rejected_lines_beside_readings(spark):
     rows = archive_readings(lines_df(spark), RULES, with_rejects=True).collect()
     assert sorted(r.reason for r in rows if r.reason) == sorted(reason for _, reason in LINES if reason)
     assert sorted((r.measure, r.value) for r in rows if not r.reason) == [("noise", 50.0), ("parking", 0.0)]
+
+
+def test_repeats_are_sought_in_more_parts_of_a_larger_archive(spark):
+    for splits in (1, 3):
+        lines = lines_df(spark).union(lines_df(spark)).repartition(splits)
+        found = archive_dedup(lines)
+        assert found.rdd.getNumPartitions() == PARTS_PER_SPLIT * splits
+        assert sorted(r.line for r in found.collect()) == sorted({line for line, _ in LINES})
