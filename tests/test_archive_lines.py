@@ -2,7 +2,7 @@
 
 from citypulse.functions.rules import Rule, RuleSet
 from citypulse.operators.readings import archive_readings, flatten_measures, sample_records
-from citypulse.sources.archive import PARTS_PER_SPLIT, archive_dedup, archive_quarantine, archive_records
+from citypulse.sources.archive import PARTS_PER_SPLIT, archive_dedup, archive_quarantine, archive_records, parse_lines
 from citypulse.sources.tables import ARCHIVE_LINES
 
 RULES = RuleSet([Rule("noise", "noise", "Noise: ", True), Rule("noise", "battery-level", "Battery level: ", False),
@@ -61,6 +61,13 @@ def test_rejected_lines_beside_readings(spark):
     assert sorted((r.measure, r.value) for r in rows if not r.reason) == [("noise", 50.0), ("parking", 0.0)]
 
 
+def test_plain_lines_read_like_spaced_ones(spark):
+    spaced = spark.createDataFrame([("f", line.replace('","', '" , "'), 2026, 3) for line, _ in LINES], ARCHIVE_LINES)
+    def read(lines):
+        return sorted(str((r._j, r.reason, r.request_time)) for r in parse_lines(lines, RULES).collect())
+    assert read(spaced) == read(lines_df(spark))
+
+
 def test_repeats_are_sought_in_more_parts_of_a_larger_archive(spark):
     for splits in (1, 3):
         lines = lines_df(spark).union(lines_df(spark)).repartition(splits)
