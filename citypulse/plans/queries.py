@@ -129,7 +129,7 @@ def unparsed_values_report(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     rules, rules_df = _rules(spark, data_dir)
     records = archive.archive_field_texts(_lines(spark, data_dir), rules)
-    texts = records.select("tags", F.explode("_texts").alias("_f"))
+    texts = records.select("tags", F.struct("field", "text").alias("_f"))
     return _unparsed_values_report(texts, rules_df)
 
 

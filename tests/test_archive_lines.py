@@ -74,3 +74,18 @@ def test_repeats_are_sought_in_more_parts_of_a_larger_archive(spark):
         found = archive_dedup(lines)
         assert found.rdd.getNumPartitions() == PARTS_PER_SPLIT * splits
         assert sorted(r.line for r in found.collect()) == sorted({line for line, _ in LINES})
+
+
+def test_only_reading_json_takes_a_step_that_spark_does_not_compile(spark, capsys):
+    archive_readings(lines_df(spark), RULES).explain("simple")
+    assert sum("lambda" in line for line in capsys.readouterr().out.splitlines()) == 1
+
+
+def test_objects_of_strings_are_told_from_others(spark):
+    """Made-up lines that look like objects of strings, with a value or text that isn't one."""
+    end = '"tags":"noise","requesttime":"2026-03-16 00:07:00"}'
+    cases = {'{":":5,"noise":"50",' + end: 50.0, '{"noise" :51,' + end: None, '{"noise":52,' + end: None, '{"noise":":","floor":5,' + end: None,
+             '{"noise":"53","a":"}",' + end: 53.0, '{"noise":"54",' + end + '"}': None, '{"noise":"55" "a":"b",' + end: None, '{"noise":"5\\u0036",' + end: 56.0}
+    lines = spark.createDataFrame([(str(n), line, 2026, 3) for n, line in enumerate(cases)], ARCHIVE_LINES)
+    found = {r.file: r.value for r in archive_readings(lines, RULES, keep=("file",)).collect()}
+    assert found == {str(n): value for n, value in enumerate(cases.values()) if value is not None}
