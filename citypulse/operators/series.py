@@ -7,11 +7,13 @@ coordinates are equal to each other. All of these take quarter-hour means
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from citypulse.functions.positions import hundredth_below, on_map
-from citypulse.functions.timeslots import DEFAULT_WIDTH_MINUTES
+from citypulse.functions.timeslots import DEFAULT_WIDTH_MINUTES, slot_of, slots_per_day
+from citypulse.session import stored
+from citypulse.sources.archive import parse_once
 from citypulse.sources.stores import MEANS_KEY, null_safe_key
 
 SERIES = ("measure", "latitude", "longitude")
@@ -24,22 +26,35 @@ def series_gaps(means: DataFrame, width_minutes: int = DEFAULT_WIDTH_MINUTES) ->
 
     Days on which no series has a reading are left out as an outage of the feed.
     A series that stopped gives a row for every later day. ``means`` is read
-    more than once, so give it as a stored table. Its days, 366 a year at most,
-    come to the driver.
+    once, into a stored table with one row per series and day. Its days, 366 a
+    year at most, come to the driver.
     """
-    days = means.groupBy(F.to_date("bucket").alias("day")).agg(F.max(F.unix_micros("bucket")).alias("latest")).collect()
+    slots, step = slots_per_day(width_minutes), width_minutes * 60
+    # A bit for each slot with a reading, 64 to a column: sets of times would be many times larger and slower to merge.
+    words = {f"slots_{first}": first for first in range(0, slots, 64)}
+    slotted = means.select(*SERIES, "bucket", F.to_date("bucket").alias("day"), slot_of(F.col("bucket"), width_minutes).alias("slot"))
+    bits = [F.bit_or(F.when(F.col("slot").between(first, first + 63), F.expr(f"shiftleft(1L, slot - {first})")).otherwise(F.lit(0))).alias(name)
+            for name, first in words.items()]
+    there = stored(slotted.groupBy(*SERIES, "day").agg(F.min("bucket").alias("first_bucket"), F.max("bucket").alias("last_bucket"), *bits), "series-days")
+    days = there.groupBy("day").agg(F.max(F.unix_seconds("last_bucket")).alias("latest")).collect()
     if not days:
         return means.sparkSession.createDataFrame([], "measure string, latitude string, longitude string, day date, missing array<timestamp>, last_bucket timestamp")
-    latest, step = F.timestamp_micros(F.lit(max(r["latest"] for r in days))), F.expr(f"interval {width_minutes} minutes")
     day_starts = F.array(*[F.lit(r["day"]) for r in sorted(days)])
-    spans = means.groupBy(*SERIES).agg(F.min("bucket").alias("first_bucket"), F.max("bucket").alias("last_bucket"))
+    spans = there.groupBy(*SERIES).agg(F.min("first_bucket").alias("first_bucket"), F.max("last_bucket").alias("last_bucket"))
     wanted = spans.select("*", F.explode(F.filter(day_starts, lambda day: day >= F.to_date("first_bucket"))).alias("day"))
-    there = means.groupBy(*SERIES, F.to_date("bucket").alias("day")).agg(F.collect_set("bucket").alias("present"))
-    joined = wanted.join(there, null_safe_key(wanted, there, (*SERIES, "day")), "left").select(*[wanted[c] for c in wanted.columns], "present")
-    start, end = F.col("day").cast("timestamp"), F.date_add("day", 1).cast("timestamp") - step
-    first, last = F.greatest(start, F.col("first_bucket")), F.least(end, latest)
-    missing = F.array_except(F.sequence(first, last, step), F.coalesce("present", F.array().cast("array<timestamp>")))
-    return joined.select(*SERIES, "day", missing.alias("missing"), "last_bucket").where(F.size("missing") > 0)
+    joined = wanted.join(there, null_safe_key(wanted, there, (*SERIES, "day")), "left").select(*[wanted[c] for c in wanted.columns], *words)
+    start = F.unix_seconds(F.col("day").cast("timestamp"))
+    first_slot, last_slot = [((time - start) / step).cast("int") for time in (F.unix_seconds("first_bucket"), F.lit(max(r["latest"] for r in days)))]
+
+    def empty_slots(name: str, first: int) -> Column:
+        all_slots = F.array(*[F.lit(slot) for slot in range(first, min(first + 64, slots))])
+        return F.filter(all_slots, lambda slot: (slot >= F.col("first_slot")) & (slot <= F.col("last_slot")) & (F.getbit(name, slot - first) == 0))
+
+    bounded = joined.select(*SERIES, "day", "last_bucket", start.alias("start"), first_slot.alias("first_slot"), last_slot.alias("last_slot"),
+                            *[F.coalesce(name, F.lit(0).cast("long")).alias(name) for name in words])
+    times = F.transform(F.concat(*[empty_slots(*word) for word in words.items()]), lambda slot: F.timestamp_seconds(F.col("start") + slot * step))
+    # Worked out once: a filter on a plain column would work the times out twice.
+    return bounded.select(*SERIES, "day", *parse_once(times.alias("missing")), "last_bucket").where(F.size("missing") > 0)
 
 
 def calibration_report(means: DataFrame) -> DataFrame:

@@ -150,7 +150,7 @@ def vehicle_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def series_gaps_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return series.series_gaps(stored(_bucket_means(_readings(spark, data_dir)), "bucket-means"))
+    return series.series_gaps(_bucket_means(_readings(spark, data_dir)))
 
 
 def calibration_report(spark: SparkSession, data_dir: str) -> DataFrame:

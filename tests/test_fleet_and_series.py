@@ -185,6 +185,19 @@ def test_gaps_of_a_stopped_series_and_of_the_whole_feed(spark):
     assert series.series_gaps(rows.limit(0)).collect() == []
 
 
+def test_gaps_read_the_means_once(spark):
+    rows = spark.createDataFrame([("noise", at(h), "2", "1", 1.0) for h in (1, 3)], MEANS)
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    found = series.series_gaps(rows.mapInArrow(counted, rows.schema), 60).collect()
+    assert [r.missing for r in found] == [[at(2)]] and reads.value == 2
+
+
 def test_audit(spark, sf001, all_readings):
     stored = {(m, b, la, lo): v for m, b, la, lo, v in table(sf001, "means_store")}
     computed = means(cleaned(all_readings, table(sf001, "stats_store")))
