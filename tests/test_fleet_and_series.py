@@ -13,6 +13,7 @@ from citypulse.functions.positions import hundredth_below, on_map, plain_number
 from citypulse.functions.rules import Rule, RuleSet
 from citypulse.operators import fleet, series
 from citypulse.plans import queries
+from citypulse.session import folders_open
 from citypulse.sources import archive
 from citypulse.sources.stores import MeansStore
 from citypulse.sources.tables import read_table
@@ -244,6 +245,19 @@ def test_unparsed_values_count_only_present_fields(spark, sf001, known):
     assert collections.Counter(map(tuple, queries.unparsed_values_report(spark, sf001).collect())) == expected
 
 
+def test_rows_are_not_sorted_by_folder_while_folders_stay_open(spark, scratch):
+    spark.sql(f"CREATE TABLE folders_open (id LONG, day LONG) USING parquet PARTITIONED BY (day) LOCATION '{scratch}/days'")
+
+    def plan():
+        return spark.sql("EXPLAIN INSERT INTO folders_open SELECT id, id % 40 AS day FROM range(400)").first()[0]
+
+    assert "Sort" in plan()
+    with folders_open(spark):
+        assert "Sort" not in plan()
+        spark.sql("INSERT INTO folders_open SELECT id, id % 40 AS day FROM range(400)")
+    assert "Sort" in plan() and spark.table("folders_open").where("day = id % 40").count() == 400
+
+
 def test_compaction(spark, sf001, scratch):
     rules = RuleSet.from_df(read_table(spark, sf001, "extraction_rules"))
     lines = read_table(spark, sf001, "archive_lines")
