@@ -176,7 +176,9 @@ class MeansStore:
         new = stored(self._with_day(new_rows), "new-means")
         touched = F.broadcast(new.select(*PARTITIONS).distinct())
         old = self._read(self.by_time_path).join(touched, list(PARTITIONS), "left_semi")
-        kept = stored(rows_to_keep(old, new).select(*new.columns), "kept-means")
+        # Only means of days that the store holds can replace any; all others needn't be moved and sorted to find that out.
+        rivals = new.join(F.broadcast(old.select(*PARTITIONS).distinct()), list(PARTITIONS), "left_semi")
+        kept = stored(rows_to_keep(old, rivals).select(*new.columns), "kept-means")
         self._write(kept.unionByName(new), "overwrite")
 
 
