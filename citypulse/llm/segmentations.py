@@ -9,8 +9,12 @@ score and no partial one is extended in vain.
 No piece goes on after a word, so the lattice falls apart between words. In the
 next best segmentations of a text only the few words with the closest
 alternatives can differ, so just these are searched. For all other words it is
-enough to know the best way and how far behind the next one is; both come from
-the Viterbi scores, worked out for many words at once and kept by each worker.
+enough to know the best way and how far behind the next one is.
+
+Words fall apart further, wherever two characters meet that no piece holds side
+by side, such as a letter and a comma. These parts come back far more often than
+whole words. Their best ways come from the Viterbi scores, worked out for many
+parts at once and kept by each worker.
 """
 
 from __future__ import annotations
@@ -21,22 +25,33 @@ from array import array
 from bisect import insort
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, islice, pairwise
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 SPACE = "▁"
-#: Words that a worker keeps; about 300 bytes each. A full cache starts anew.
-CACHE_WORDS = 400_000
-#: Words up to this length are looked at together, so many at once.
-LONGEST_TOGETHER, WORDS_TOGETHER = 48, 5_000
+#: Words that a worker keeps, and as many parts of words; about 300 bytes each. A full cache drops its older half.
+CACHE_WORDS = 300_000
+#: Searched words that a worker keeps with all their ways, about 600 bytes each.
+CACHE_SEARCHED = 60_000
+#: Parts of words up to this length are looked at together, so many at once.
+LONGEST_TOGETHER, PARTS_TOGETHER = 48, 1_500
 #: Ways with scores this close are put in order by the search.
 TIE = 1e-6
 _WORD = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 
 
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype="<u4").astype(np.int64)
+
+
+def _newer_half(cache: dict) -> dict:
+    return dict(islice(cache.items(), len(cache) // 2, None))
+
+
 class PieceTrie:
     """The pieces as a tree of characters, walked from many places of a text at once."""
 
@@ -59,7 +74,7 @@ class PieceTrie:
 
     def edges(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """Scores and ids of the pieces that start at each character, one row for each length from 1; -inf where there is none."""
-        chars = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype="<u4").astype(np.int64)
+        chars = _code_points(text)
         scores, pieces = np.full((self.longest, len(chars)), -np.inf), np.zeros((self.longest, len(chars)), dtype=np.int32)
         start, node = np.arange(len(chars)), np.zeros(len(chars), dtype=np.int64)
         for length in range(self.longest):
@@ -82,27 +97,33 @@ class PieceLattice:
         model = SentencePieceProcessor(model_file=path)
         self.n_best = n_best
         self._met: dict[str, tuple[float, bytes, float]] = {}  # score and ids of the best way, and how far behind the next one is
+        self._parts: dict[str, tuple[float, bytes, float]] = {}  # the same for parts of words, with any of the best ways
         self._ways: dict[str, list[tuple[float, bytes]]] = {}
         names = [model.id_to_piece(i) for i in range(model.get_piece_size())]
         self._bytes = {int(p[3:5], 16): i for i, p in enumerate(names) if model.is_byte(i)}
         plain = [i for i in range(len(names)) if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))]
         self._pieces = {names[i]: ((i,), model.get_score(i)) for i in plain}
         self._longest, self._trie = max(map(len, self._pieces)), PieceTrie(self._pieces)
+        self._neighbours = {a + b for name in self._pieces for a, b in pairwise(name)}
+        self._neighbour_keys = np.array([0, *sorted(ord(a) << 21 | ord(b) for a, b in self._neighbours)])
         #: A character without a piece is written as its bytes, and is worse than any piece.
         self._unknown = min(score for _, score in self._pieces.values()) - 10
         self._splits = not any(SPACE in p.lstrip(SPACE) for p in self._pieces)
-        self._texts = [b""] * len(names)
+        texts = [b""] * len(names)
         for i in plain:
-            self._texts[i] = names[i].replace(SPACE, " ").encode()
+            texts[i] = names[i].replace(SPACE, " ").encode()
         for byte, i in self._bytes.items():
-            self._texts[i] = bytes([byte])
+            texts[i] = bytes([byte])
+        self._texts = pa.array(texts, pa.binary())
 
     def segment(self, word: str) -> list[tuple[float, bytes]]:
         """The ``n_best`` segmentations of a string: (score, ids as 32-bit integers), the best first, ties in order of their ids."""
         size, get, longest = len(word), self._pieces.get, self._longest
-        best, into = [0.0], [[]]
+        best, into, part = [0.0], [[]], 0
         for end in range(1, size + 1):
-            edges = [(start, piece) for start in range(max(0, end - longest), end) if (piece := get(word[start:end]))]
+            if word[end - 2:end] not in self._neighbours:
+                part = end - 1
+            edges = [(start, piece) for start in range(max(part, end - longest), end) if (piece := get(word[start:end]))]
             if not edges or edges[-1][0] != end - 1:
                 edges.append((end - 1, (tuple(self._bytes[b] for b in word[end - 1].encode()), self._unknown)))
             into.append(edges)
@@ -125,29 +146,58 @@ class PieceLattice:
     def _searched(self, word: str) -> list[tuple[float, bytes]]:
         found = self._ways.get(word)
         if found is None:
+            if len(self._ways) >= CACHE_SEARCHED:
+                self._ways = _newer_half(self._ways)
             found = self._ways[word] = self.segment(word)
         return found
 
+    def _cut(self, words: list[str]) -> tuple[list[str], np.ndarray]:
+        """The parts of all words, between which no piece goes on, and the place of each word's first part."""
+        text = "".join(words)
+        chars = _code_points(text)
+        keys = chars[:-1] << 21 | chars[1:]
+        starts = np.ones(len(chars), dtype=bool)
+        starts[1:] = self._neighbour_keys[np.searchsorted(self._neighbour_keys, keys, side="right") - 1] != keys
+        first = np.cumsum([0, *map(len, words[:-1])])
+        starts[first] = True
+        bounds = np.flatnonzero(starts)
+        return [text[start:end] for start, end in pairwise([*bounds.tolist(), len(text)])], np.searchsorted(bounds, first)
+
     def meet(self, words: Iterable[str]) -> None:
         """Find the best segmentation of new words, many at once, and how far behind the next one is."""
         if len(self._met) >= CACHE_WORDS:
-            self._met.clear()
-            self._ways.clear()
-        new = sorted(set(words).difference(self._met), key=len, reverse=True)
-        for word in new:
-            if len(word) <= LONGEST_TOGETHER:
-                break
-            self._meet_alone(word)
-        new = [w for w in new if len(w) <= LONGEST_TOGETHER]
-        for at in range(0, len(new), WORDS_TOGETHER):
-            self._meet_together(new[at:at + WORDS_TOGETHER])
-
-    def _meet_alone(self, word: str) -> None:
-        ways = self._searched(word)
-        self._met[word] = (*ways[0], ways[0][0] - ways[1][0] if len(ways) > 1 else np.inf)
+            self._met = _newer_half(self._met)
+        new = list(set(words).difference(self._met))
+        if not new:
+            return
+        parts, first = self._cut(new)
+        self._meet_parts(parts)
+        scores, ids, gaps = zip(*map(self._parts.__getitem__, parts), strict=True)
+        scores, gaps = np.add.reduceat(scores, first), np.minimum.reduceat(gaps, first)
+        for word, score, gap, (start, stop) in zip(new, scores.tolist(), gaps.tolist(), pairwise([*first.tolist(), len(parts)]), strict=True):
+            if gap <= TIE:
+                ways = self._searched(word)
+                self._met[word] = (*ways[0], self._gap(ways))
+            else:
+                self._met[word] = (score, b"".join(ids[start:stop]), gap)
+
+    def _meet_parts(self, parts: list[str]) -> None:
+        if len(self._parts) >= CACHE_WORDS:
+            self._parts = _newer_half(self._parts)
+        new = sorted(set(parts).difference(self._parts), key=len, reverse=True)
+        n_long = sum(len(part) > LONGEST_TOGETHER for part in new)
+        for part in new[:n_long]:
+            ways = self.segment(part)
+            self._parts[part] = (*ways[0], self._gap(ways))
+        for at in range(n_long, len(new), PARTS_TOGETHER):
+            self._meet_together(new[at:at + PARTS_TOGETHER])
+
+    @staticmethod
+    def _gap(ways: list[tuple[float, bytes]]) -> float:
+        return ways[0][0] - ways[1][0] if len(ways) > 1 else np.inf
 
     def _meet_together(self, words: list[str]) -> None:
-        """The same as ``_meet_alone`` for words in order of length, the longest first, without a search for each.
+        """Find the best way through each string, in order of length, the longest first, without a search for each.
 
         Every way that isn't the best one has an edge off the best path, so the
         scores up to and from each edge tell how good the next way is.
@@ -187,13 +237,11 @@ class PieceLattice:
         other = np.max([score + behind[length:length + nodes] for length, score in enumerate(scores, 1)], axis=0) + ahead
         gaps = total - np.maximum.reduceat(other, first)
         for word, score, gap, start, stop, bytewise in zip(words, total.tolist(), gaps.tolist(), bounds[:-1].tolist(), bounds[1:].tolist(), spelt.tolist(), strict=True):
-            if gap <= TIE:
-                self._meet_alone(word)
-            elif bytewise:
+            if bytewise:
                 found = zip(path[start:stop].tolist(), chosen[start:stop].tolist(), strict=True)
-                self._met[word] = (score, b"".join([self._spelt(text[at]) if piece < 0 else piece.to_bytes(4, "little") for at, piece in found]), gap)
+                self._parts[word] = (score, b"".join([self._spelt(text[at]) if piece < 0 else piece.to_bytes(4, "little") for at, piece in found]), gap)
             else:
-                self._met[word] = (score, ids[4 * start:4 * stop], gap)
+                self._parts[word] = (score, ids[4 * start:4 * stop], gap)
 
     def _spelt(self, char: str) -> bytes:
         return array("I", map(self._bytes.__getitem__, char.encode())).tobytes()
@@ -207,9 +255,7 @@ class PieceLattice:
 
     def encode(self, text: str) -> list[tuple[float, bytes]]:
         """The ``n_best`` segmentations of a whole text, the best first; an empty text has one without pieces."""
-        words = self.split(text)
-        self.meet(words)
-        return self.combine(words)
+        return next(self.combine([self.split(text)]))
 
     def _closest(self, gaps: np.ndarray) -> list[int]:
         """Places of the ``n_best - 1`` least finite gaps, the first ones among equals."""
@@ -217,28 +263,43 @@ class PieceLattice:
         some = np.flatnonzero(gaps <= np.partition(gaps, n)[n]) if len(gaps) > n else np.arange(len(gaps))
         return [i for i in some[np.argsort(gaps[some], kind="stable")][:n].tolist() if gaps[i] < np.inf]
 
-    def combine(self, words: list[str]) -> list[tuple[float, bytes]]:
-        """The ``n_best`` segmentations of a text by its words, all of which were met."""
-        if not words:
-            return [(0.0, b"")]
-        scores, ids, gaps = zip(*map(self._met.__getitem__, words), strict=True)
-        score, ids = sum(scores), list(ids)
-        close = [(i, self._searched(words[i])) for i in self._closest(np.array(gaps))]
+    def combine(self, texts: list[list[str]]) -> Iterator[list[tuple[float, bytes]]]:
+        """The ``n_best`` segmentations of each text, given by its words. Every distinct word is looked up once."""
+        words = pa.array(list(chain.from_iterable(texts)), pa.string()).dictionary_encode()
+        distinct, places = words.dictionary.to_pylist(), words.indices.to_numpy()
+        self.meet(distinct)
+        met = [self._met[word] for word in distinct]
+        scores, gaps = (np.array([way[column] for way in met], dtype=float)[places] for column in (0, 2))
+        ids = [way[1] for way in met]
+        ends = np.cumsum([0, *map(len, ids)])
+        ends = np.concatenate(([0], np.cumsum(np.diff(ends)[places])))
+        ids, start = b"".join(map(ids.__getitem__, places.tolist())), 0
+        for text in texts:
+            stop = start + len(text)
+            yield self._best_of(text, scores[start:stop], gaps[start:stop], ids, ends[start:stop + 1])
+            start = stop
+
+    def _best_of(self, words: list[str], scores: np.ndarray, gaps: np.ndarray, ids: bytes, ends: np.ndarray) -> list[tuple[float, bytes]]:
+        """The ``n_best`` segmentations of a text, whose words' best ways are in ``ids`` between ``ends``."""
         ways: list[tuple[float, tuple]] = [(0.0, ())]
-        for i, found in close:
+        for i in self._closest(gaps):
+            found = self._searched(words[i])
             ways = heapq.nsmallest(self.n_best, ((loss + found[0][0] - other[0], changes + ((i, other[1]),) * (n > 0))
                                                  for loss, changes in ways for n, other in enumerate(found)))
-        out = []
+        score, out = float(scores.sum()), []
         for loss, changes in ways:
-            changed = ids.copy() if changes else ids
-            for i, other in changes:
-                changed[i] = other
-            out.append((score - loss, b"".join(changed)))
+            runs, start = [], ends[0]
+            for i, other in sorted(changes):
+                runs += ids[start:ends[i]], other
+                start = ends[i + 1]
+            out.append((score - loss, b"".join([*runs, ids[start:ends[-1]]])))
         return out
 
     def decode(self, ids: bytes) -> str:
         """The text of a segmentation."""
-        return b"".join(map(self._texts.__getitem__, np.frombuffer(ids, dtype="<u4").tolist()))[1:].decode()
+        texts = self._texts.take(pa.array(np.frombuffer(ids, dtype="<u4")))
+        _, ends, joined = texts.buffers()  # Arrow keeps the texts of all pieces one behind the other
+        return joined.to_pybytes()[1:np.frombuffer(ends, dtype="<i4")[len(texts)]].decode() if ids else ""
 
 
 @lru_cache(maxsize=2)
@@ -259,11 +320,10 @@ def best_segmentations(documents: DataFrame, model: str, n_best: int = 3) -> Dat
         for batch in batches:
             for at in range(0, len(batch), 500):
                 some = batch.iloc[at:at + 500]
-                words = [lattice.split(text or "") for text in some["text"]]
-                lattice.meet(chain.from_iterable(words))
+                found = lattice.combine([lattice.split(text or "") for text in some["text"]])
                 rows = [(doc_id, rank, score, ids, lattice.decode(ids) == (text or ""))
-                        for (doc_id, text), found in zip(some.itertuples(index=False), words, strict=True)
-                        for rank, (score, ids) in enumerate(lattice.combine(found), 1)]
+                        for (doc_id, text), ways in zip(some.itertuples(index=False), found, strict=True)
+                        for rank, (score, ids) in enumerate(ways, 1)]
                 yield pd.DataFrame(rows, columns=["doc_id", "rank", "score", "ids", "restored"]).astype({"doc_id": "Int64"})
 
     return documents.select("doc_id", "text").mapInPandas(

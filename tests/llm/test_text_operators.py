@@ -150,6 +150,16 @@ def test_segmentations_against_all_ways_to_cut(docs, spark):
     assert all(r.restored for r in rows) and {r.doc_id for r in rows} == {None, *range(len(made_up_texts()))}
 
 
+def test_parts_that_words_share_are_looked_at_once(monkeypatch):
+    lattice = segmentations.PieceLattice(vocabulary_path("piece_bpe_32k.model"), 3)
+    looked_at, edges = [], lattice._trie.edges
+    monkeypatch.setattr(lattice._trie, "edges", lambda text: looked_at.append(text) or edges(text))
+    names = ["stone", "river", "cloud", "window", "garden"]
+    lattice.meet([f"▁{a},{b}" for a in names for b in names])
+    lattice.meet([f"▁{a}" for a in names])
+    assert sorted(filter(None, "".join(looked_at).split("\0"))) == sorted([",", *names, *(f"▁{a}" for a in names)])
+
+
 def test_repeated_passages(docs, nothing):
     window, texts = 35, {i: (t or "").encode().split() for i, t in enumerate(made_up_texts())}
     seen = collections.Counter(tuple(w[i:i + window]) for w in texts.values() for i in range(len(w) - window + 1))
